@@ -41,19 +41,27 @@ def assign_ids(
     start: int = 1,
     num_partitions: int | None = None,
     single_task_limit: int | None = SINGLE_TASK_LIMIT,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Number the rows of ``df`` ``start, start+1, ...`` in ``order_by`` order.
 
     Returns ``id_col`` (bigint) followed by the columns of ``df``. Strings sort
-    by code point and nulls first, as Spark orders them ascending.
+    by code point and nulls first, as Spark orders them ascending. The result
+    is materialised (a reliable checkpoint for large inputs, a cache for small
+    ones), so later readers do not recompute the input and ids never move. ``row_count``, when the caller has counted the
+    input already, saves the size check.
     """
     orders = _sort_orders(order_by)
     cols = df.columns
-    if single_task_limit is not None and df.count() <= single_task_limit:
+    if row_count is None and single_task_limit is not None:
+        row_count = df.limit(single_task_limit + 1).count()
+    if single_task_limit is not None and row_count <= single_task_limit:
+        # Small input: one task numbers it. Ties are identical rows, so a
+        # recomputation gives the same bag; caching only saves the work.
         w = Window.orderBy(*orders)
         return df.select(
             (F.row_number().over(w) + F.lit(start - 1)).cast("bigint").alias(id_col), *cols
-        )
+        ).cache()
     return _assign_ids_distributed(df, id_col, orders, start, num_partitions)
 
 

@@ -8,6 +8,7 @@ side at run time.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,23 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
+# Row counts already proven for DataFrames (e.g. a dimension counted while it
+# was numbered), so a later size check does not run another job.
+_KNOWN_ROWS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def note_row_count(df: DataFrame, rows: int) -> DataFrame:
+    """Record that ``df`` holds exactly ``rows`` rows; returns ``df``."""
+    _KNOWN_ROWS[df] = rows
+    return df
+
+
 def small_side(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when its row count is proven within the limit."""
-    if df.limit(row_limit + 1).count() <= row_limit:
+    rows = _KNOWN_ROWS.get(df)
+    if rows is None:
+        rows = df.limit(row_limit + 1).count()
+    if rows <= row_limit:
         return F.broadcast(df)
     return df
 
@@ -70,5 +85,5 @@ def join_dimension(
 ) -> DataFrame:
     """Inner-join ``fact`` to ``dim`` on the shared ``keys`` columns, adding
     the ``keep`` columns of ``dim``."""
-    d = dim.select(*dict.fromkeys([*keys, *keep]))
-    return fact.join(small_side(d, row_limit), list(keys), "inner")
+    d = small_side(dim, row_limit).select(*dict.fromkeys([*keys, *keep]))
+    return fact.join(d, list(keys), "inner")
