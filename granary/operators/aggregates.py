@@ -38,6 +38,7 @@ def top_k_per_group(
     rank_col: str = "rank",
     tiebreak: Sequence[str] = (),
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    with_ties: bool = True,
 ) -> DataFrame:
     """Rows whose ``rank`` (1 + rows of the group with a strictly larger
     ``order_col``) is at most ``k``; ties at the boundary all stay.
@@ -46,20 +47,23 @@ def top_k_per_group(
     row; each sub-group keeps its rows of local rank at most k, which include
     every row of global rank at most k. The final ranking then sees at most
     ``k * salt_buckets`` rows per group (plus ties), whatever the group's size.
+    With ``with_ties=False`` exactly min(k, group size) rows are kept, ties
+    broken by ``tiebreak`` ascending.
     """
-    order = F.col(order_col).desc()
+    order = [F.col(order_col).desc(), *[F.col(c).asc() for c in tiebreak]]
     cols = df.columns
+    rank_fn = F.rank if with_ties else F.row_number
     if salt_buckets > 1:
-        salt = F.pmod(F.xxhash64(*cols), F.lit(salt_buckets))
-        local = Window.partitionBy(*group_cols, "_tk_salt").orderBy(order)
+        salt = F.pmod(F.xxhash64(*cols, F.lit("salt")), F.lit(salt_buckets))
+        local = Window.partitionBy(*group_cols, "_tk_salt").orderBy(*order)
         df = (
             df.withColumn("_tk_salt", salt)
-            .withColumn("_tk_rank", F.rank().over(local))
+            .withColumn("_tk_rank", rank_fn().over(local))
             .where(F.col("_tk_rank") <= k)
             .drop("_tk_salt", "_tk_rank")
         )
-    w = Window.partitionBy(*group_cols).orderBy(order)
-    return df.withColumn(rank_col, F.rank().over(w).cast("int")).where(F.col(rank_col) <= k)
+    w = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn(rank_col, rank_fn().over(w).cast("int")).where(F.col(rank_col) <= k)
 
 
 def ordered(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
