@@ -4,8 +4,8 @@
 Instead, rows are range-partitioned on the full sort key (Spark samples the
 key to pick balanced bounds, so a hot leading value such as one large state is
 split across tasks), sorted within each partition, and tagged with their
-position. The tagged rows are checkpointed to reliable storage so that the
-positions cannot change if a task is retried; then each partition's row count
+position. The tagged rows are written as Parquet under the shared checkpoint
+folder, which cuts the lineage: positions cannot change if a task is retried; then each partition's row count
 (one row per partition, a size bounded by the partition count) gives a running
 offset that is broadcast back. Rows that tie on every sort column are
 identical, so the numbering is one fixed bag whatever the input layout.
@@ -16,6 +16,7 @@ from landing in a single partition.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,8 +48,8 @@ def assign_ids(
 
     Returns ``id_col`` (bigint) followed by the columns of ``df``. Strings sort
     by code point and nulls first, as Spark orders them ascending. The result
-    is materialised (a reliable checkpoint for large inputs, a cache for small
-    ones), so later readers do not recompute the input and ids never move. ``row_count``, when the caller has counted the
+    is materialised (Parquet in the checkpoint folder for large inputs, a cache
+    for small ones), so later readers do not recompute the input and ids never move. ``row_count``, when the caller has counted the
     input already, saves the size check.
     """
     orders = _sort_orders(order_by)
@@ -77,14 +78,16 @@ def _assign_ids_distributed(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     tie = F.col("_gr_tie").asc()
-    tagged = (
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/ids-{uuid.uuid4().hex}"
+    (
         df.withColumn("_gr_tie", F.monotonically_increasing_id())
         .repartitionByRange(n, *orders, tie)
         .sortWithinPartitions(*orders, tie)
         .withColumn("_gr_pos", F.monotonically_increasing_id())
         .drop("_gr_tie")
-        .checkpoint(eager=True)
+        .write.parquet(folder)
     )
+    tagged = spark.read.parquet(folder)
     part = F.shiftrightunsigned("_gr_pos", _POSITION_BITS)
     counts = tagged.groupBy(part.alias("_gr_part")).agg(F.count(F.lit(1)).alias("_gr_n"))
     before = Window.orderBy("_gr_part").rowsBetween(Window.unboundedPreceding, -1)

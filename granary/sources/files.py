@@ -41,12 +41,26 @@ def read_csv(
     return reader.csv(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the session has
+    cores (such as one file of one row group) over all cores.
+
+    Large inputs arrive as many splits and pass through unchanged; a small
+    one costs a single hash shuffle on all its columns (no sort, unlike a
+    round-robin one) and then uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *df.columns)
+    return df
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read Parquet, with a declared schema when given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return spread(reader.parquet(path))
 
 
 def input_path(tables_dir: str, name: str) -> str:
