@@ -136,6 +136,12 @@ def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def warehouse_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rerun the load of ``crop_warehouse`` after a stop, replacing whatever
+    the stopped attempt left, and report each table's row count."""
+    return restart_warehouse_load(spark, read_crop_lines(spark, tables_dir), read_rainfall(spark, tables_dir))
+
+
 def export_by_year(wide: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the wide report under ``path``, one sub-folder per crop year, and
     return ``(year, row_count)`` read back from the written folder.
