@@ -1,17 +1,24 @@
 """Gap-free, repeatable row ids without a single-task sort.
 
 ``row_number()`` over an unpartitioned window moves every row to one task.
-Instead, rows are range-partitioned on the full sort key (Spark samples the
-key to pick balanced bounds, so a hot leading value such as one large state is
-split across tasks), sorted within each partition, and tagged with their
-position. The tagged rows are written as Parquet under the shared checkpoint
-folder, which cuts the lineage: positions cannot change if a task is retried; then each partition's row count
-(one row per partition, a size bounded by the partition count) gives a running
-offset that is broadcast back. Rows that tie on every sort column are
-identical, so the numbering is one fixed bag whatever the input layout.
-
-A final tie-break on an input position keeps even a block of identical rows
-from landing in a single partition.
+Instead:
+
+1. The input is written once as Parquet under the shared checkpoint folder,
+   with its input position as a final tie-break. The size check (Parquet
+   metadata), the range sampling pass and the shuffle then read stored rows
+   instead of recomputing the input three times, and a retried task can no
+   longer see different rows.
+2. The rows are range-partitioned on the full sort key plus the tie-break
+   (Spark samples the key to pick balanced bounds, so a hot leading value
+   such as one large state, or even a block of identical rows, is split
+   across tasks), sorted within each partition and tagged with their
+   position, and written again, which fixes the positions.
+3. Each partition's row count (one row per partition, a size bounded by the
+   partition count) gives a running offset that is broadcast back.
+
+Rows that tie on every sort column are identical, so the numbering is one
+fixed bag whatever the input layout. The number of range partitions follows
+the input's own split count (about one per 128 MB), so it grows with the data.
 """
 
 from __future__ import annotations
@@ -24,17 +31,35 @@ from pyspark.sql import functions as F
 
 from granary.sources.session import checkpoint_dir
 
-# Inputs up to this many rows are numbered by one window task after a count
-# has proved their size; larger ones use the distributed method.
-SINGLE_TASK_LIMIT = 100_000
+# Inputs proven to hold at most this many rows (dimension members, for
+# example) are numbered by one window task; larger ones use the distributed
+# method.
+SINGLE_TASK_LIMIT = 10_000
 
 _POSITION_BITS = 33
+_TIE = "_gr_tie"
 
 
 def _sort_orders(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
+def materialize(df: DataFrame, label: str = "rows") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back,
+    cutting its lineage."""
+    spark = df.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _window_ids(df: DataFrame, id_col: str, orders: list[Column], start: int) -> DataFrame:
+    w = Window.orderBy(*orders)
+    return df.select(
+        (F.row_number().over(w) + F.lit(start - 1)).cast("bigint").alias(id_col), *df.columns
+    )
+
+
 def assign_ids(
     df: DataFrame,
     id_col: str,
@@ -43,51 +68,51 @@ def assign_ids(
     num_partitions: int | None = None,
     single_task_limit: int | None = SINGLE_TASK_LIMIT,
     row_count: int | None = None,
+    stable_input: bool = False,
 ) -> DataFrame:
     """Number the rows of ``df`` ``start, start+1, ...`` in ``order_by`` order.
 
     Returns ``id_col`` (bigint) followed by the columns of ``df``. Strings sort
-    by code point and nulls first, as Spark orders them ascending. The result
-    is materialised (Parquet in the checkpoint folder for large inputs, a cache
-    for small ones), so later readers do not recompute the input and ids never move. ``row_count``, when the caller has counted the
-    input already, saves the size check.
+    by code point and nulls first, as Spark orders them ascending. Large
+    inputs come back backed by Parquet in the checkpoint folder, so readers
+    do not recompute the input and ids never move. ``row_count``, when the
+    caller has counted the input, lets a small input skip the materialisation.
+    ``stable_input=True`` says the input is a deterministic plan over stored
+    files (for example a projection of a stored table), so it can be read
+    twice and is not copied first.
     """
     orders = _sort_orders(order_by)
-    cols = df.columns
-    if row_count is None and single_task_limit is not None:
-        row_count = df.limit(single_task_limit + 1).count()
-    if single_task_limit is not None and row_count <= single_task_limit:
-        # Small input: one task numbers it. Ties are identical rows, so a
+    if single_task_limit is not None and row_count is not None and row_count <= single_task_limit:
+        # Proven small: one task numbers it. Ties are identical rows, so a
         # recomputation gives the same bag; caching only saves the work.
-        w = Window.orderBy(*orders)
-        return df.select(
-            (F.row_number().over(w) + F.lit(start - 1)).cast("bigint").alias(id_col), *cols
-        ).cache()
-    return _assign_ids_distributed(df, id_col, orders, start, num_partitions)
+        return _window_ids(df, id_col, orders, start).cache()
+    tagged_input = df.withColumn(_TIE, F.monotonically_increasing_id())
+    stored = tagged_input if stable_input else materialize(tagged_input, "ids-input")
+    if single_task_limit is not None and stored.count() <= single_task_limit:
+        return _window_ids(stored.drop(_TIE), id_col, orders, start)
+    return _assign_ids_distributed(stored, id_col, orders, start, num_partitions)
 
 
 def _assign_ids_distributed(
-    df: DataFrame,
+    stored: DataFrame,
     id_col: str,
     orders: list[Column],
     start: int,
     num_partitions: int | None,
 ) -> DataFrame:
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = df.columns
-    tie = F.col("_gr_tie").asc()
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/ids-{uuid.uuid4().hex}"
-    (
-        df.withColumn("_gr_tie", F.monotonically_increasing_id())
-        .repartitionByRange(n, *orders, tie)
+    spark = stored.sparkSession
+    cols = [c for c in stored.columns if c != _TIE]
+    n = num_partitions or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), stored.rdd.getNumPartitions()
+    )
+    tie = F.col(_TIE).asc()
+    tagged = materialize(
+        stored.repartitionByRange(n, *orders, tie)
         .sortWithinPartitions(*orders, tie)
         .withColumn("_gr_pos", F.monotonically_increasing_id())
-        .drop("_gr_tie")
-        .write.parquet(folder)
+        .drop(_TIE),
+        "ids-tagged",
     )
-    tagged = spark.read.parquet(folder)
     part = F.shiftrightunsigned("_gr_pos", _POSITION_BITS)
     counts = tagged.groupBy(part.alias("_gr_part")).agg(F.count(F.lit(1)).alias("_gr_n"))
     before = Window.orderBy("_gr_part").rowsBetween(Window.unboundedPreceding, -1)

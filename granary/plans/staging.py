@@ -72,9 +72,13 @@ def clean_staging(source: DataFrame) -> DataFrame:
     return title_case_columns(rows, TITLE_CASED).select(*STAGING_ORDER)
 
 
-def number_staging(rows: DataFrame, start: int = 1) -> DataFrame:
-    """Add ``agri_id`` 1..N in staging order (code-point order for strings)."""
-    return assign_ids(rows, "agri_id", STAGING_ORDER, start=start)
+def number_staging(rows: DataFrame, start: int = 1, stable_input: bool = False) -> DataFrame:
+    """Add ``agri_id`` 1..N in staging order (code-point order for strings).
+
+    ``stable_input`` marks rows computed by a deterministic plan over stored
+    files, which the id operator then reads directly instead of copying.
+    """
+    return assign_ids(rows, "agri_id", STAGING_ORDER, start=start, stable_input=stable_input)
 
 
 def build_staging(source: DataFrame) -> DataFrame:

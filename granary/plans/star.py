@@ -69,23 +69,51 @@ WIDE_COLUMNS = [
 ]
 
 
-def build_dimension(
-    staging: DataFrame, dimension: Dimension, as_of: str | dt.date | None = None
+def _number_members(
+    members: DataFrame, dimension: Dimension, rows: int, as_of: str | dt.date | None
 ) -> DataFrame:
-    """One member per distinct natural key of ``staging``, with audit dates
-    and an id 1..N in ascending key order (strings by code point)."""
     key = list(dimension.natural_key)
-    members = staging.select(*key).distinct()
-    rows = members.count()
     numbered = assign_ids(members, dimension.id_col, key, row_count=rows)
     dim = stamp_audit(numbered, as_of).select(*key, *AUDIT_COLUMNS, dimension.id_col)
     return note_row_count(dim, rows)
 
 
+def build_dimension(
+    staging: DataFrame, dimension: Dimension, as_of: str | dt.date | None = None
+) -> DataFrame:
+    """One member per distinct natural key of ``staging``, with audit dates
+    and an id 1..N in ascending key order (strings by code point)."""
+    members = staging.select(*dimension.natural_key).distinct()
+    return _number_members(members, dimension, members.count(), as_of)
+
+
 def build_dimensions(
     staging: DataFrame, star: Star = CROP_STAR, as_of: str | dt.date | None = None
 ) -> dict[str, DataFrame]:
-    return {d.name: build_dimension(staging, d, as_of) for d in star.dimensions}
+    """All dimensions of ``star`` from one pass over staging.
+
+    One grouping-sets aggregation finds every dimension's members (partial
+    aggregation map-side, one shuffle); ``grouping_id`` tells the sets apart,
+    so a null key value is never mistaken for a rolled-up column. The member
+    sets are as small as the dimensions, and one more job counts them all.
+    """
+    cols = list(dict.fromkeys(c for d in star.dimensions for c in d.natural_key))
+
+    def gid(d: Dimension) -> int:
+        return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in d.natural_key)
+
+    members = (
+        staging.groupingSets([list(d.natural_key) for d in star.dimensions], *cols)
+        .agg(F.grouping_id().alias("_gid"))
+        .cache()
+    )
+    sizes = {r["_gid"]: r["n"] for r in members.groupBy("_gid").agg(F.count(F.lit(1)).alias("n")).collect()}
+    dims = {}
+    for d in star.dimensions:
+        g = gid(d)
+        rows = members.where(F.col("_gid") == g).select(*d.natural_key)
+        dims[d.name] = _number_members(rows, d, sizes.get(g, 0), as_of)
+    return dims
 
 
 def build_fact(staging: DataFrame, dims: Mapping[str, DataFrame], star: Star = CROP_STAR) -> DataFrame:

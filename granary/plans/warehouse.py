@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.plans.landing import land_crops, land_rainfall
-from granary.plans.star import CROP_STAR, build_dimension, build_fact, wide_report_of
+from granary.plans.star import CROP_STAR, build_dimensions, build_fact, wide_report_of
 from granary.plans.staging import build_source, clean_staging, number_staging
 from granary.sources.files import read_crop_lines, read_rainfall
 from granary.sources.tables import TableExistsError, TablePublisher
@@ -95,11 +95,11 @@ def load_warehouse(
     rain = stage("temp_rainfall", land_rainfall(rainfall))
     source = stage("temp_source", build_source(landed, rain, validate=validate_rainfall))
     stage("source_agriculture", source)
-    staging = stage("staging_agriculture", number_staging(clean_staging(source)))
-    dims = {}
-    for d in CROP_STAR.dimensions:
-        built = build_dimension(staging, d, as_of)
-        dims[d.name] = stage(d.name, built)
+    # Staging is a projection and filter of the stored source, so the id
+    # operator reads it twice instead of copying it first.
+    staging = stage("staging_agriculture", number_staging(clean_staging(source), stable_input=True))
+    built = build_dimensions(staging, CROP_STAR, as_of)
+    dims = {name: stage(name, dim) for name, dim in built.items()}
     stage("fact_agriculture", build_fact(staging, dims))
     pub.publish()
     return table_counts(spark, database)
