@@ -23,13 +23,12 @@ the input's own split count (about one per 128 MB), so it grows with the data.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from granary.sources.session import checkpoint_dir
+from granary.sources.session import materialize
 
 # Inputs proven to hold at most this many rows (dimension members, for
 # example) are numbered by one window task; larger ones use the distributed
@@ -44,15 +43,6 @@ def _sort_orders(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
-def materialize(df: DataFrame, label: str = "rows") -> DataFrame:
-    """Write ``df`` as Parquet under the checkpoint folder and read it back,
-    cutting its lineage."""
-    spark = df.sparkSession
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
-    return spark.read.parquet(folder)
-
-
 def _window_ids(df: DataFrame, id_col: str, orders: list[Column], start: int) -> DataFrame:
     w = Window.orderBy(*orders)
     return df.select(

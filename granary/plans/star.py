@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from granary.functions.audit import AUDIT_COLUMNS, stamp_audit
 from granary.operators.ids import assign_ids
 from granary.operators.joins import join_dimension, note_row_count
+from granary.sources.session import materialize
 from granary.plans.staging import STAGING_SQL, clean_staging, number_staging, source_from_tables
 from granary.sources.schemas import MEASURES
 
@@ -165,11 +166,13 @@ def star_from_tables(
     """Staging, dimensions and fact built in one go from the delivered inputs.
 
     The numbered staging is materialised once by the id operator; dimensions
-    and fact read it from there instead of recomputing the cleaning.
+    and fact read it from there instead of recomputing the cleaning, and the
+    fact is stored once too, as a load would, so the checks and reports that
+    read it several times do not repeat its five lookups.
     """
     staging = number_staging(clean_staging(source_from_tables(spark, tables_dir)))
     dims = build_dimensions(staging, CROP_STAR, as_of)
-    return StarTables(staging, dims, build_fact(staging, dims))
+    return StarTables(staging, dims, materialize(build_fact(staging, dims), "fact"))
 
 
 def dim_country_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -24,3 +26,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame, label: str = "rows") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    Cuts the lineage: readers of the result neither recompute ``df`` nor see
+    its rows change if a task is retried.
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)

@@ -37,9 +37,14 @@ def write_table(
     writer.saveAsTable(name)
 
 
-def create_table_as(spark: SparkSession, name: str, query: str, format: str = "parquet") -> DataFrame:
-    """``CREATE TABLE name USING format AS query``; returns the stored table."""
-    spark.sql(f"CREATE TABLE {name} USING {format} AS {query}")
+def create_table_as(
+    spark: SparkSession, name: str, query: str, format: str = "parquet", location: str | None = None
+) -> DataFrame:
+    """``CREATE TABLE name USING format [LOCATION ...] AS query``; returns the
+    stored table. Fails if the table exists. With ``location`` the table is
+    external and its files live in that (new) folder."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE {name} USING {format}{where} AS {query}")
     return spark.table(name)
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from compare import assert_same_bag, duckdb_frame
 from granary.plans import (
+    basics,
     checks,
     districts,
     landing,
@@ -86,6 +87,18 @@ CASES = [
     (maintenance.dim_country_refresh, maintenance.DIM_COUNTRY_REFRESH_SQL),
     (warehouse.warehouse_load, warehouse.WAREHOUSE_LOAD_SQL),
     (warehouse.fact_partitioned_export, warehouse.FACT_PARTITIONED_EXPORT_SQL),
+    (basics.table_sink, basics.TABLE_SINK_SQL),
+    (basics.table_scan, basics.TABLE_SCAN_SQL),
+    (basics.create_source_table, basics.CREATE_SOURCE_TABLE_SQL),
+    (basics.rename_columns, basics.RENAME_COLUMNS_SQL),
+    (basics.drop_crop_keys, basics.DROP_CROP_KEYS_SQL),
+    (basics.complete_rows, basics.COMPLETE_ROWS_SQL),
+    (basics.partial_star_join, basics.PARTIAL_STAR_JOIN_SQL),
+    (basics.count_rows, basics.COUNT_ROWS_SQL),
+    (basics.production_by_crop_season, basics.PRODUCTION_BY_CROP_SEASON_SQL),
+    (basics.global_sums, basics.GLOBAL_SUMS_SQL),
+    (basics.distinct_locations, basics.DISTINCT_LOCATIONS_SQL),
+    (basics.first_rows, basics.FIRST_ROWS_SQL),
 ]
 
 
