@@ -15,10 +15,19 @@ from granary.functions.exact import exact_sum_decimal
 
 
 def reconcile_count(source: DataFrame, target: DataFrame, col: str) -> DataFrame:
-    """Non-null counts of ``col`` on both sides: one row."""
-    s = source.agg(F.count(col).alias("source_count"))
-    t = target.agg(F.count(col).alias("target_count"))
-    return s.crossJoin(t).withColumn("passed", F.col("source_count") == F.col("target_count"))
+    """Non-null counts of ``col`` on both sides: one row.
+
+    Both sides feed one aggregation (a union tagged by side), so the counts
+    meet without a join.
+    """
+    tagged = source.select(F.col(col).isNotNull().alias("_hit"), F.lit(True).alias("_src")).unionByName(
+        target.select(F.col(col).isNotNull().alias("_hit"), F.lit(False).alias("_src"))
+    )
+    counts = tagged.agg(
+        F.count_if(F.col("_src") & F.col("_hit")).cast("bigint").alias("source_count"),
+        F.count_if(~F.col("_src") & F.col("_hit")).cast("bigint").alias("target_count"),
+    )
+    return counts.withColumn("passed", F.col("source_count") == F.col("target_count"))
 
 
 def reconcile_groups(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
