@@ -106,3 +106,24 @@ def test_forecast_beats_mean_on_held_out_year(spark, medium_dir):
     mean = sum(math.log1p(r.production) for r in pred) / len(pred)
     err_mean = sum(abs(mean - math.log1p(r.production)) for r in pred) / len(pred)
     assert err_model < err_mean
+
+
+def test_incremental_load_appends_once(spark, small_dir, scratch_dir):
+    from granary.plans.maintenance import incremental_load
+    from granary.plans.staging import staging_rows_from_tables
+
+    lines = read_crop_lines(spark, small_dir)
+    rain = read_rainfall(spark, small_dir)
+    path = f"{scratch_dir}/staging"
+    cut = F.lit("2012-01-01 00:00:00").cast("timestamp")
+    first = incremental_load(spark, lines.where(F.col("received_at") <= cut), rain, path)
+    n_first = first.count()
+    whole = incremental_load(spark, lines, rain, path)
+    again = incremental_load(spark, lines, rain, path)
+    ids = sorted(r.agri_id for r in again.select("agri_id").collect())
+    assert ids == list(range(1, len(ids) + 1))
+    assert whole.count() == again.count() == staging_rows_from_tables(spark, small_dir).count()
+    assert again.where(F.col("agri_id") <= n_first).select("load_batch").distinct().count() == 1
+    cols = [c for c in again.columns if c not in ("agri_id", "load_batch")]
+    expected = sorted(tuple(r) for r in staging_rows_from_tables(spark, small_dir).select(*cols).collect())
+    assert sorted(tuple(r) for r in again.select(*cols).collect()) == expected
