@@ -156,15 +156,20 @@ def export_by_year(wide: DataFrame, path: str, mode: str = "errorifexists") -> D
 
 
 def fact_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the wide report by crop year under the session's warehouse
-    folder (``exports/wide_report_by_year``), replacing an earlier export."""
+    """Export the wide report by crop year into a new run folder under the
+    session's warehouse folder (``exports/wide_report_by_year/v<run>``).
+
+    Each run writes its own folder, so no earlier export is touched; a caller
+    who wants one folder replaced in place passes it to ``export_by_year``
+    with ``mode="overwrite"``.
+    """
     from granary.plans.star import star_from_tables
+    from granary.sources.tables import new_run_id
 
     star = star_from_tables(spark, tables_dir)
     root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return export_by_year(
-        wide_report_of(star.fact, star.dims), f"{root}/exports/wide_report_by_year", mode="overwrite"
-    )
+    folder = f"{root}/exports/wide_report_by_year/v{new_run_id()}"
+    return export_by_year(wide_report_of(star.fact, star.dims), folder)
 
 
 def _warehouse_load_sql() -> str:

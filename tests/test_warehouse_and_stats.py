@@ -127,3 +127,19 @@ def test_incremental_load_appends_once(spark, small_dir, scratch_dir):
     cols = [c for c in again.columns if c not in ("agri_id", "load_batch")]
     expected = sorted(tuple(r) for r in staging_rows_from_tables(spark, small_dir).select(*cols).collect())
     assert sorted(tuple(r) for r in again.select(*cols).collect()) == expected
+
+
+def test_export_by_year_round_trip(spark, small_dir, scratch_dir):
+    from granary.plans.star import star_from_tables, wide_report_of
+    from granary.plans.warehouse import export_by_year
+
+    star = star_from_tables(spark, small_dir)
+    wide = wide_report_of(star.fact, star.dims)
+    folder = f"{scratch_dir}/export"
+    counts = {r.year: r.row_count for r in export_by_year(wide, folder).collect()}
+    assert counts == {r.year: r["count"] for r in wide.groupBy("year").count().collect()}
+    back = spark.read.parquet(folder).select(*wide.columns)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in wide.collect())
+    some = wide.where(F.col("year") == min(counts))
+    again = {r.year: r.row_count for r in export_by_year(some, folder, mode="overwrite").collect()}
+    assert again == {min(counts): counts[min(counts)]}
