@@ -4,7 +4,8 @@
 similarity of at least ``threshold`` without comparing all pairs. Tokens are
 ordered rarest first; two sets meeting the threshold must share a token in
 their prefixes of length ``|s| - ceil(threshold * |s|) + 1`` (prefix
-filtering), and their sizes must be within a factor ``threshold`` of each
+filtering; the code uses ``floor``, a prefix at least that long, so floating
+rounding can never lose a pair), and their sizes must be within a factor ``threshold`` of each
 other (size filtering). Candidates are pairs sharing a prefix token; each is
 then verified with its exact overlap, so the result is exact.
 
@@ -16,7 +17,6 @@ not grow with the number of rounds.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -84,10 +84,17 @@ def jaccard_pairs(
     ).where(F.col("jaccard") >= F.lit(threshold) - F.lit(1e-12))
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(
+    edges: DataFrame, src: str, dst: str, max_rounds: int | None = None
+) -> DataFrame:
     """``(vertex, label)`` for every vertex on an edge, the label being the
     smallest vertex of its connected component. Vertices must be comparable
-    (any orderable type, structs included)."""
+    (any orderable type, structs included).
+
+    Rounds run until no label changes (at most the longest shortest path of a
+    component); ``max_rounds`` optionally stops a run that goes on longer with
+    an error rather than a partial answer.
+    """
     spark = edges.sparkSession
     checkpoint_dir(spark)
     both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
@@ -96,7 +103,9 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     both = both.checkpoint(eager=True)
     labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label"))
     labels = labels.withColumnRenamed("u", "vertex").checkpoint(eager=True)
-    for _ in range(max_rounds):
+    rounds = 0
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
         spread = both.join(labels.withColumnRenamed("vertex", "u"), "u").groupBy(F.col("v").alias("vertex")).agg(
             F.min("label").alias("offer")
         )

@@ -29,7 +29,7 @@ from granary.plans.staging import (
 )
 from granary.plans.warehouse import DEFAULT_DATABASE
 from granary.sources.files import read_crop_lines, read_rainfall
-from granary.sources.tables import TablePublisher, create_table_as, new_run_id, read_table
+from granary.sources.tables import TablePublisher, create_table_as, read_table
 
 
 def table_sink(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from granary.functions.exact import as_exact, exact_sum, exact_sum_decimal
+from granary.functions.exact import exact_sum, exact_sum_decimal
 from granary.operators.aggregates import top_k_per_group
 from granary.plans.duckdb_sql import exact_sum_sql
 from granary.plans.staging import STAGING_ROWS_SQL, staging_rows_from_tables
