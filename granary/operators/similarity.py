@@ -11,8 +11,8 @@ then verified with its exact overlap, so the result is exact.
 
 ``connected_components`` labels each vertex with the smallest vertex of its
 component by iterated min-label propagation over the edge list, one join and
-aggregation per round, checkpointing the labels every round so the plan does
-not grow with the number of rounds.
+aggregation per round, storing the labels under the checkpoint folder every
+round so the plan does not grow with the number of rounds.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.operators.ids import assign_ids
-from granary.sources.session import checkpoint_dir
+from granary.sources.session import materialize
 
 
 def _less(a: Sequence[Column], b: Sequence[Column]) -> Column:
@@ -95,24 +95,25 @@ def connected_components(
     component); ``max_rounds`` optionally stops a run that goes on longer with
     an error rather than a partial answer.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
-        edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))
+    both = materialize(
+        edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
+            edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))
+        ),
+        "cc-edges",
     )
-    both = both.checkpoint(eager=True)
     labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label"))
-    labels = labels.withColumnRenamed("u", "vertex").checkpoint(eager=True)
+    labels = materialize(labels.withColumnRenamed("u", "vertex"), "cc-labels")
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
         rounds += 1
         spread = both.join(labels.withColumnRenamed("vertex", "u"), "u").groupBy(F.col("v").alias("vertex")).agg(
             F.min("label").alias("offer")
         )
-        updated = (
-            labels.join(spread, "vertex", "left")
-            .select("vertex", F.least("label", F.coalesce("offer", "label")).alias("label"))
-            .checkpoint(eager=True)
+        updated = materialize(
+            labels.join(spread, "vertex", "left").select(
+                "vertex", F.least("label", F.coalesce("offer", "label")).alias("label")
+            ),
+            "cc-labels",
         )
         changed = updated.join(labels.withColumnRenamed("label", "old"), "vertex").where(
             F.col("label") != F.col("old")

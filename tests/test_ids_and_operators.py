@@ -75,3 +75,14 @@ def test_connected_components_against_brute_force(spark):
         for v in merged:
             groups[v] = merged
     assert labels == {v: min(g) for v, g in groups.items()}
+
+
+def test_ids_spread_a_block_of_identical_rows(spark):
+    # A third of the rows are one repeated value; they must not all land in one task.
+    hot = spark.range(0, 9000).select(F.lit("hot").alias("k"), F.lit(1).alias("v"))
+    rest = spark.range(0, 18000).select(F.col("id").cast("string").alias("k"), F.col("id").cast("int").alias("v"))
+    out = assign_ids(hot.unionByName(rest), "id", ["k", "v"], single_task_limit=None, num_partitions=8)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 27000 and max(sizes) < 9000
+    ids = [r.id for r in out.where(F.col("k") == "hot").select("id").collect()]
+    assert len(ids) == 9000 and max(ids) - min(ids) == 8999
