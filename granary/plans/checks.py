@@ -29,6 +29,7 @@ from granary.plans.star import (
     FACT_SQL,
     WIDE_REPORT_SQL,
     StarTables,
+    dimensions_from_tables,
     star_from_tables,
     wide_report_of,
 )
@@ -66,7 +67,11 @@ def sample_records(star: StarTables, n: int = 10, seed: int = 0) -> DataFrame:
 
 
 def crop_duplicates(star: StarTables) -> DataFrame:
-    return duplicate_keys(star.dims["dim_crop"], ["crop"])
+    return crop_duplicates_in(star.dims)
+
+
+def crop_duplicates_in(dims: Mapping[str, DataFrame]) -> DataFrame:
+    return duplicate_keys(dims["dim_crop"], ["crop"])
 
 
 def column_values(star: StarTables) -> DataFrame:
@@ -141,8 +146,8 @@ def check_sample_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Crops held by more than one member of dim_crop."""
-    return crop_duplicates(star_from_tables(spark, tables_dir))
+    """Crops held by more than one member of dim_crop (the dimension alone is built)."""
+    return crop_duplicates_in(dimensions_from_tables(spark, tables_dir))
 
 
 def check_column_values(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,13 @@ from granary.functions.audit import AUDIT_COLUMNS, stamp_audit
 from granary.operators.ids import assign_ids
 from granary.operators.joins import join_dimension, note_row_count
 from granary.sources.session import materialize
-from granary.plans.staging import STAGING_SQL, clean_staging, number_staging, source_from_tables
+from granary.plans.staging import (
+    STAGING_SQL,
+    clean_staging,
+    number_staging,
+    source_from_tables,
+    staging_rows_from_tables,
+)
 from granary.sources.schemas import MEASURES
 
 
@@ -175,29 +181,42 @@ def star_from_tables(
     return StarTables(staging, dims, materialize(build_fact(staging, dims), "fact"))
 
 
+def dimensions_from_tables(
+    spark: SparkSession, tables_dir: str, as_of: str | dt.date | None = None
+) -> dict[str, DataFrame]:
+    """The five dimensions built from the delivered inputs, without the fact.
+
+    A dimension's members are the distinct keys of staging's rows, which do
+    not depend on ``agri_id``, so this skips the staging numbering sort and
+    the fact write that :func:`star_from_tables` pays for. The members and
+    their ids are the same as in a full load.
+    """
+    return build_dimensions(staging_rows_from_tables(spark, tables_dir), CROP_STAR, as_of)
+
+
 def dim_country_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The location dimension: distinct state and district pairs."""
-    return star_from_tables(spark, tables_dir).dims["dim_country"]
+    return dimensions_from_tables(spark, tables_dir)["dim_country"]
 
 
 def dim_crop_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The crop dimension."""
-    return star_from_tables(spark, tables_dir).dims["dim_crop"]
+    return dimensions_from_tables(spark, tables_dir)["dim_crop"]
 
 
 def dim_units_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The units dimension: observed (area unit, production unit) pairs."""
-    return star_from_tables(spark, tables_dir).dims["dim_units"]
+    return dimensions_from_tables(spark, tables_dir)["dim_units"]
 
 
 def dim_season_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The season dimension."""
-    return star_from_tables(spark, tables_dir).dims["dim_season"]
+    return dimensions_from_tables(spark, tables_dir)["dim_season"]
 
 
 def dim_year_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The year dimension: observed crop years only."""
-    return star_from_tables(spark, tables_dir).dims["dim_year"]
+    return dimensions_from_tables(spark, tables_dir)["dim_year"]
 
 
 def fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
