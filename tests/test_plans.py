@@ -32,3 +32,16 @@ def test_distributed_ids_avoid_single_partition(spark, small_dir):
     # Only the per-partition row counts (one row per partition) meet in one task.
     for i in singles:
         assert "count(1)" in lines[i + 1], lines[i + 1]
+
+
+def test_dimensions_alone_match_the_full_star(spark, odd_dir):
+    """Dimensions built without numbering staging equal those of a full load."""
+    from granary.plans.star import dimensions_from_tables, star_from_tables
+
+    as_of = "2024-01-01"
+    full = star_from_tables(spark, odd_dir, as_of).dims
+    alone = dimensions_from_tables(spark, odd_dir, as_of)
+    assert set(full) == set(alone)
+    for name, dim in full.items():
+        assert dim.columns == alone[name].columns
+        assert sorted(dim.collect()) == sorted(alone[name].collect()), name
