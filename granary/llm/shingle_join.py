@@ -311,3 +311,15 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
 def three_word_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose 3-word shingles agree to nine tenths."""
     return near_duplicate_groups(spark.read.parquet(input_path(tables_dir, "documents")), words_each=3, percent=90)
+
+
+def without_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates: the one
+    with the smallest ``doc_id``. Rows that repeat a ``doc_id`` are one
+    document; rows without one stay, as nothing names them."""
+    groups = materialize(near_duplicate_groups(docs, words_each, percent), "near-duplicates")
+    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"))
+    small = groups.count() <= BROADCAST_SETS
+    kept = docs.join(F.broadcast(first) if small else first, "doc_id")
+    once = kept.where("_rows = 1").unionByName(kept.where("_rows > 1").dropDuplicates(["doc_id"]))
+    return once.select(*docs.columns).unionByName(docs.where("doc_id is null"))

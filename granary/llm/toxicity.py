@@ -311,3 +311,13 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_texts(docs, model).select(
         "doc_id", held_out_fold().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def _drop_toxic(model: Model, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text", BATCH_BYTES):
+        yield batch.filter(pa.array(score(model, batch.column(batch.schema.names.index("text"))) < threshold))
+
+
+def without_toxic_texts(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores below ``threshold``."""
+    return docs.mapInArrow(partial(_drop_toxic, model, threshold), docs.schema)
