@@ -147,14 +147,15 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     cuts it. Other columns are kept; ``n_chars`` follows the text."""
     numbered = docs.withColumn("_row", F.monotonically_increasing_id())
     _, schedule = mix_sources(docs)
-    first_words = F.concat(
-        F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.col("_taken").cast("string"), F.lit("}")
-    )
+    # Split off the rest of a text after the words taken; leading space makes an empty first part.
+    leading = F.col("text").rlike(r"^[\x20\x09-\x0D]").cast("int")
+    rest = F.element_at(F.split("text", r"[\x20\x09-\x0D]+", (F.col("_taken") + leading + 1).cast("int")), -1)
+    first_words = F.substring("text", F.lit(1), F.length("text") - F.length(rest))
     whole = F.col("_taken") >= F.col("_size")
     return (
         numbered.withColumn("_size", F.regexp_count("text", F.lit(WORD)).cast("long"))
         .join(schedule.select(F.col("row_id").alias("_row"), F.col("taken").alias("_taken")), "_row")
-        .withColumn("text", F.when(whole, F.col("text")).otherwise(F.regexp_substr("text", first_words)))
+        .withColumn("text", F.when(whole, F.col("text")).otherwise(first_words))
         .withColumn("n_chars", F.length("text").cast("long"))
         .select(*docs.columns)
     )
