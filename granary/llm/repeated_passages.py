@@ -40,7 +40,7 @@ from granary.sources.session import materialize
 
 BATCH_BYTES = 1 << 20
 GRAM = 16
-SHARD_STRINGS = 4_000_000
+SHARD_STRINGS = 1_000_000
 BROADCAST_TEXTS = 200_000
 
 RUNS = "text_key long, start int, strings int, rank long, next long, whole long"

@@ -13,7 +13,8 @@ exact for all documents, in four steps:
 3. Inside a neighbourhood a T-occurrence search finds the links: a set's
    inverted lists are divided into long and short ones, the short ones are
    merged by a heap, and documents met often enough there are looked up in the
-   long ones by binary search (DivideSkip). Large neighbourhoods are cut into
+   long ones by binary search (DivideSkip); lists with a good part of all sets
+   are bit rows, looked up directly. Large neighbourhoods are cut into
    blocks that all hold the same few pivot sets. Sets linked to a pivot need
    no search of their own; only the others are then searched in all blocks.
 4. Links are joined to groups.
@@ -48,6 +49,7 @@ from granary.sources.session import materialize
 BATCH_BYTES = 4 << 20
 BLOCK_SHINGLES = 1_000_000
 PIVOTS = 4
+FULL_SHARE = 32
 BROADCAST_SETS = 200_000
 
 _KEY_STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -156,7 +158,15 @@ class InvertedLists:
         self.shingles = shingles[first]
         self.starts = np.append(first, len(shingles))
         # One sorted array for all lists: a set is in list k if k * n + set is here.
-        self.entries = np.repeat(np.arange(len(first)), np.diff(self.starts)) * len(sets) + self.owners
+        lengths = np.diff(self.starts)
+        self.entries = np.repeat(np.arange(len(first)), lengths) * len(sets) + self.owners
+        # Lists that hold much of the block are kept as rows that are looked up directly.
+        full = np.flatnonzero((lengths * FULL_SHARE > len(sets)) & (lengths > FULL_SHARE))
+        self.row = np.full(len(first), -1)
+        self.row[full] = np.arange(len(full))
+        self.rows = np.zeros((len(full), len(sets)), dtype=np.uint8)
+        row = np.repeat(self.row, lengths)
+        self.rows[row[row >= 0], self.owners[row >= 0]] = 1
 
     def linked(self, hashes: np.ndarray, percent: int) -> np.ndarray:
         """Indexes of the sets whose similarity with ``hashes`` is enough."""
@@ -166,18 +176,31 @@ class InvertedLists:
         needed = -(-percent * len(hashes) // 100)  # with the smallest set that can be linked
         if len(at) < needed:
             return np.zeros(0, dtype=np.int64)
+        rows = self.row[at]
+        full, at = rows[rows >= 0], at[rows < 0]
+        in_full = self.rows[full].sum(axis=0, dtype=np.int64)
+        if needed > len(at):
+            # Full lists alone name everything that can be linked.
+            shared = in_full
+            for owner, count in self._merge(at, 1).items():
+                shared[owner] += count
+            return self._similar(np.flatnonzero(shared >= needed), shared[shared >= needed], len(hashes), percent)
         lengths = self.starts[at + 1] - self.starts[at]
         at = at[np.argsort(lengths, kind="stable")]
-        n_long = min(needed - 1, int(needed / (0.01 * np.log2(lengths.max() + 1) + 1)))
+        least = needed - len(full)
+        n_long = min(least - 1, int(least / (0.01 * np.log2(lengths.max() + 1) + 1)))
         short, long = at[: len(at) - n_long], at[len(at) - n_long :]
-        met = self._merge(short, needed - n_long)
+        met = self._merge(short, least - n_long)
         shared = np.array(list(met.values()), dtype=np.int64)
         met = np.array(list(met), dtype=np.int64)
         for some in np.array_split(long, len(long) * len(met) // 1_000_000 + 1):
             probes = some[:, None] * len(self.sets) + met[None, :]
             where = np.minimum(np.searchsorted(self.entries, probes), len(self.entries) - 1)
             shared += (self.entries[where] == probes).sum(axis=0)
-        return met[100 * shared >= percent * (len(hashes) + self.sizes[met] - shared)]
+        return self._similar(met, shared + in_full[met], len(hashes), percent)
+
+    def _similar(self, met: np.ndarray, shared: np.ndarray, size: int, percent: int) -> np.ndarray:
+        return met[100 * shared >= percent * (size + self.sizes[met] - shared)]
 
     def _merge(self, lists: np.ndarray, least: int) -> dict[int, int]:
         """Sets that occur in ``least`` of the lists or more, by a heap merge."""

@@ -10,9 +10,8 @@ other (size filtering). Candidates are pairs sharing a prefix token; each is
 then verified with its exact overlap, so the result is exact.
 
 ``connected_components`` labels each vertex with the smallest vertex of its
-component by iterated min-label propagation over the edge list, one join and
-aggregation per round, storing the labels under the checkpoint folder every
-round so the plan does not grow with the number of rounds.
+component, in a number of rounds that grows with the logarithm of the longest
+path.
 """
 
 from __future__ import annotations
@@ -84,41 +83,46 @@ def jaccard_pairs(
     ).where(F.col("jaccard") >= F.lit(threshold) - F.lit(1e-12))
 
 
-def connected_components(
-    edges: DataFrame, src: str, dst: str, max_rounds: int | None = None
-) -> DataFrame:
+def _neighbour_minimum(edges: DataFrame) -> DataFrame:
+    """``edges`` (u, v) with ``least``, the smallest of u's neighbours and u.
+
+    Aggregation combines before its shuffle and the join can split a hot
+    vertex, so a hub with most of the edges is no single task's work.
+    """
+    least = edges.groupBy("u").agg(F.min("v").alias("least"))
+    return edges.join(least.select("u", F.least("u", "least").alias("least")), "u")
+
+
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """``(vertex, label)`` for every vertex on an edge, the label being the
     smallest vertex of its connected component. Vertices must be comparable
     (any orderable type, structs included).
 
-    Rounds run until no label changes (at most the longest shortest path of a
-    component); ``max_rounds`` optionally stops a run that goes on longer with
-    an error rather than a partial answer.
+    Large-star and small-star steps alternate: the first connects each
+    vertex's larger neighbours to its smallest one, the second its smaller
+    ones. The edges end as one star per component after a number of rounds that
+    grows with the logarithm of the longest path. Each round's edges are stored
+    under the checkpoint folder, so the plan does not grow with the rounds.
     """
-    both = materialize(
-        edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
-            edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))
-        ),
-        "cc-edges",
-    )
-    labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label"))
-    labels = materialize(labels.withColumnRenamed("u", "vertex"), "cc-labels")
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
-        spread = both.join(labels.withColumnRenamed("vertex", "u"), "u").groupBy(F.col("v").alias("vertex")).agg(
-            F.min("label").alias("offer")
+    star = edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).where("u != v")
+    star = materialize(star, "cc-edges")
+    while True:
+        both = star.unionByName(star.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _neighbour_minimum(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+        small = _neighbour_minimum(large)
+        pairs = F.array(
+            F.struct(F.col("u").alias("u"), F.col("least").alias("v")),
+            F.struct(F.col("v").alias("u"), F.col("least").alias("v")),
         )
-        updated = materialize(
-            labels.join(spread, "vertex", "left").select(
-                "vertex", F.least("label", F.coalesce("offer", "label")).alias("label")
-            ),
-            "cc-labels",
+        star = materialize(small.select(F.inline(pairs)).where("u != v").distinct(), "cc-edges")
+        # In a finished star every vertex has one label: its centre, or itself.
+        named = F.array(
+            F.struct(F.col("u").alias("vertex"), F.col("v").alias("label")),
+            F.struct(F.col("v").alias("vertex"), F.col("v").alias("label")),
         )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "vertex").where(
-            F.col("label") != F.col("old")
+        labels = star.select(F.inline(named)).groupBy("vertex").agg(
+            F.min("label").alias("label"), (F.min("label") != F.max("label")).alias("open")
         )
-        labels = updated
-        if changed.limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+        labels = materialize(labels, "cc-labels")
+        if labels.where("open").isEmpty():
+            return labels.drop("open")
