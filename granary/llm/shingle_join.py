@@ -122,21 +122,21 @@ def _signature(hashes: np.ndarray) -> int:
 def _describe(words_each: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", BATCH_BYTES):
         sizes, signatures, keys, ends = [], [], [], [0]
-        for hashes in shingle_sets(batch.column(1), words_each):
+        for hashes in shingle_sets(batch["text"], words_each):
             sizes.append(len(hashes))
             signatures.append(_signature(hashes))
             keys.append(part_keys(hashes, percent))
             ends.append(ends[-1] + len(keys[-1]))
         keys = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), keys],
-            ["doc_id", "n_shingles", "set_id", "keys"],
+            [batch["doc_id"], batch["row_key"], pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), keys],
+            ["doc_id", "row_key", "n_shingles", "set_id", "keys"],
         )
 
 
 def _sets(words_each: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", BATCH_BYTES):
-        found = list(shingle_sets(batch.column(1), words_each))
+        found = list(shingle_sets(batch["text"], words_each))
         yield pa.RecordBatch.from_arrays(
             [pa.array([_signature(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())],
             ["set_id", "hashes"],
@@ -257,12 +257,12 @@ def _neighbourhoods(described: DataFrame) -> DataFrame:
 def _find_links(docs: DataFrame, described: DataFrame, words_each: int, percent: int) -> DataFrame:
     """``a, b``: links that connect every group of linked, unequal sets."""
     places = materialize(_neighbourhoods(described), "set-places")
-    one_of_each = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    one_of_each = described.groupBy("set_id").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("size"))
     wanted = materialize(places.join(one_of_each, "set_id"), "set-members")
-    chosen = wanted.select("doc_id")
+    chosen = wanted.select("row_key")
     if wanted.count() <= BROADCAST_SETS:
         chosen = F.broadcast(chosen)
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
+    texts = _keyed(docs).join(chosen, "row_key", "left_semi")
     hashed = texts.mapInArrow(partial(_sets, words_each), "set_id long, hashes binary")
     blocks = F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks")
     extent = wanted.groupBy("place").agg(blocks, F.min("set_id").alias("least"))
@@ -312,19 +312,31 @@ def _find_links(docs: DataFrame, described: DataFrame, words_each: int, percent:
     return links.unionByName(second.groupBy("place_bin", "block", "home").applyInArrow(search, "a long, b long"))
 
 
-def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for each row of ``docs`` (doc_id,
-    text); ``component_id`` is the smallest ``doc_id`` of the row's group."""
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Rows with a key that only rows of the same id and text share."""
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+
+
+def _labelled(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """``doc_id, row_key, n_shingles, label`` for each row of ``docs``; rows of
+    one group, and all rows without words, share a label."""
     described = materialize(
-        docs.select("doc_id", "text").mapInArrow(
-            partial(_describe, words_each, percent), "doc_id long, n_shingles long, set_id long, keys array<long>"
+        _keyed(docs).mapInArrow(
+            partial(_describe, words_each, percent),
+            "doc_id long, row_key long, n_shingles long, set_id long, keys array<long>",
         ),
         "shingle-keys",
     )
     links = materialize(_find_links(docs, described, words_each, percent), "set-links")
     groups = connected_components(links, "a", "b").select(F.col("vertex").alias("set_id"), "label")
-    rows = described.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left")
-    rows = materialize(rows.withColumn("label", F.coalesce("label", "set_id")), "set-labels")
+    rows = described.drop("keys").join(groups, "set_id", "left")
+    return materialize(rows.withColumn("label", F.coalesce("label", "set_id")).drop("set_id"), "set-labels")
+
+
+def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for each row of ``docs`` (doc_id,
+    text); ``component_id`` is the smallest ``doc_id`` of the row's group."""
+    rows = _labelled(docs, words_each, percent)
     smallest = rows.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return rows.join(smallest, "label", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
@@ -337,12 +349,18 @@ def three_word_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates: the one
-    with the smallest ``doc_id``. Rows that repeat a ``doc_id`` are one
-    document; rows without one stay, as nothing names them."""
-    groups = materialize(near_duplicate_groups(docs, words_each, percent), "near-duplicates")
-    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"))
-    small = groups.count() <= BROADCAST_SETS
-    kept = docs.join(F.broadcast(first) if small else first, "doc_id")
-    once = kept.where("_rows = 1").unionByName(kept.where("_rows > 1").dropDuplicates(["doc_id"]))
-    return once.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    """``docs`` with one row of each group of near-duplicates: the one with the
+    smallest ``doc_id``. Rows without words are in no group and all stay."""
+    rows = _labelled(docs, words_each, percent)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = rows.where("n_shingles > 0").groupBy("label").agg(F.min(order).alias("first"))
+    kept = materialize(first.select("first.row_key"), "near-duplicates")
+    small = kept.count() <= BROADCAST_SETS
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    found = keyed.join(F.broadcast(kept) if small else kept, F.col("_key") == kept["row_key"], "left_semi")
+    # Rows repeated as they are share a key; one of them stays.
+    again = rows.groupBy("row_key").count().where("count > 1 and row_key is not null").select("row_key")
+    repeated = found.join(again, F.col("_key") == again["row_key"], "left_semi").dropDuplicates(["_key"])
+    once = found.join(again, F.col("_key") == again["row_key"], "left_anti")
+    wordless = docs.where(F.coalesce(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(True)))
+    return once.unionByName(repeated).drop("_key").unionByName(wordless)
