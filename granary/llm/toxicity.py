@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm.text_arrays import LOWER_CODE, PrefixHashes, mix, slices, text_bytes, word_spans
+from granary.llm.text_arrays import LOWER_CODE, PrefixHashes, mix, slices, text_bytes, word_hashes, word_spans
 from granary.sources.files import input_path
 
 TRAINING_TEXTS = 4_000
@@ -47,12 +47,16 @@ class Words:
     def __init__(self, column: pa.Array):
         data, offsets = text_bytes(column)
         starts, ends = word_spans(data, offsets)
-        bounds = np.searchsorted(starts, offsets)
-        hashed = PrefixHashes(data, LOWER_CODE)
-        distinct, first, self.index = np.unique(hashed.of(starts, ends), return_index=True, return_inverse=True)
+        hashes, bounds = word_hashes(data, offsets)
+        distinct, first, self.index = np.unique(hashes, return_index=True, return_inverse=True)
         self.bucket = (distinct % np.uint64(BUCKETS)).astype(np.int64)
-        starts, ends = starts[first], ends[first]
-        grams = np.maximum(ends - starts - GRAM_BYTES + 1, 1)
+        # Character sequences come from the distinct words alone, laid side by side.
+        length = (ends - starts)[first]
+        ends = np.cumsum(length)
+        data = data[np.repeat(starts[first] - ends + length, length) + np.arange(length.sum())]
+        starts = ends - length
+        hashed = PrefixHashes(data, LOWER_CODE)
+        grams = np.maximum(length - GRAM_BYTES + 1, 1)
         self.gram_word = np.repeat(np.arange(len(first)), grams)
         self.gram_count = grams
         self.gram_first = np.cumsum(grams) - grams
@@ -181,15 +185,19 @@ def _new_model(words: Words, toxic: np.ndarray) -> Model:
         model |= {f"in{way}": normal(size, 3 * STATE), f"hidden{way}": normal(STATE, 3 * STATE)}
         model[f"bias{way}"] = np.zeros(3 * STATE, dtype=np.float32)
     model |= {"attend": normal(2 * STATE), "out": normal(2 * STATE), "shift": np.zeros(1, dtype=np.float32)}
-    text = np.repeat(np.arange(len(toxic)), words.text_end - words.text_first)
-    held = np.unique(text * len(words.bucket) + words.index)
-    text, word = held // max(1, len(words.bucket)), held % max(1, len(words.bucket))
-    gram, count = words.grams_of(word)
-    for name, texts, bucket in (("words", text, words.bucket[word]), ("grams", np.repeat(text, count), gram)):
-        once = np.unique(texts * BUCKETS + bucket)
-        texts, bucket = once // BUCKETS, once % BUCKETS
-        bad = np.bincount(bucket[toxic[texts] == 1], minlength=BUCKETS)
-        good = np.bincount(bucket[toxic[texts] == 0], minlength=BUCKETS)
+    texts_with = {name: np.zeros((2, BUCKETS), dtype=np.int64) for name in ("words", "grams")}
+    for a in range(0, len(toxic), 100):
+        some = slice(words.text_first[a], words.text_end[min(a + 100, len(toxic)) - 1])
+        text = np.repeat(np.arange(len(toxic[a : a + 100])), (words.text_end - words.text_first)[a : a + 100])
+        held = np.unique(text * len(words.bucket) + words.index[some])
+        text, word = held // max(1, len(words.bucket)), held % max(1, len(words.bucket))
+        gram, count = words.grams_of(word)
+        for name, texts, bucket in (("words", text, words.bucket[word]), ("grams", np.repeat(text, count), gram)):
+            once = np.unique(texts * BUCKETS + bucket)
+            label = toxic[a + once // BUCKETS]
+            for k in (0, 1):
+                texts_with[name][k] += np.bincount(once[label == k] % BUCKETS, minlength=BUCKETS)
+    for name, (good, bad) in texts_with.items():
         odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((1 - toxic).sum() + 1))
         model[name][:, 0] = odds * (bad + good) / (bad + good + 8)
         model[name][bad + good < LEAST_TEXTS] = 0
