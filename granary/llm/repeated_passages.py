@@ -116,13 +116,14 @@ def _hash_strings(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -
         cuts = np.searchsorted(shard[sent], np.arange(shards + 1)).tolist()
         known = np.flatnonzero(twice & (is_open == 1))
         parts = [*(sent[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)), known]
+        apart = -1 - int(values[0] % np.uint64(shards))  # any group of known strings will do
         for number, part in enumerate(parts):
             if len(part):
                 # Texts by number, places of strings, and 0 (known), 1 (not to be answered) or 2.
                 state = np.where(twice[part], 0, 1 + is_open[part]).astype(np.uint8)
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "shard": pa.array([number if number < shards else -1], pa.int64()),
+                        "shard": pa.array([number if number < shards else apart], pa.int64()),
                         "keys": pa.array([keys], pa.list_(pa.int64())),
                         "texts": [text[part].astype("<u4").tobytes()],
                         "places": [at[part].astype("<u4").tobytes()],
