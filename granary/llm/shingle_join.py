@@ -47,6 +47,8 @@ from granary.sources.files import input_path
 from granary.sources.session import materialize
 
 BATCH_BYTES = 4 << 20
+KEY_BATCH_BYTES = 4 << 20
+SHARD_SHINGLES = 4_000_000
 BLOCK_SHINGLES = 1_000_000
 PIVOTS = 4
 FULL_SHARE = 32
@@ -119,21 +121,59 @@ def _signature(hashes: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0]) or 1
 
 
-def _describe(words_each: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(words_each: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", BATCH_BYTES):
-        sizes, signatures, keys, ends = [], [], [], [0]
-        for hashes in shingle_sets(batch["text"], words_each):
-            sizes.append(len(hashes))
-            signatures.append(_signature(hashes))
+        found = [(len(hashes), _signature(hashes)) for hashes in shingle_sets(batch["text"], words_each)]
+        sizes, signatures = zip(*found, strict=True)
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["row_key"], pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64())],
+            ["doc_id", "row_key", "n_shingles", "set_id"],
+        )
+
+
+def _smallest_by_key(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, the smallest set of each, and an edge to it from
+    every other set with the key (repeated edges once)."""
+    order = np.argsort(keys)
+    keys, sets = keys[order], sets[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    hubs = np.minimum.reduceat(sets, first) if len(first) else sets
+    hub = np.repeat(hubs, np.diff(np.append(first, len(keys))))
+    edges = np.unique(np.stack([sets, hub])[:, sets != hub], axis=1)
+    return keys[first], hubs, edges
+
+
+def _send_keys(words_each: int, percent: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A batch's keys by shard, each key once with one set that has it. Edges
+    between the batch's own sets travel under shards below zero."""
+    for batch in slices(batches, "text", KEY_BATCH_BYTES):
+        keys, sets = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+        for hashes in shingle_sets(batch.column(0), words_each):
             keys.append(part_keys(hashes, percent))
-            ends.append(ends[-1] + len(keys[-1]))
-        keys = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))
+            sets.append(np.full(len(keys[-1]), _signature(hashes)))
+        keys, sets, edges = _smallest_by_key(np.concatenate(keys), np.concatenate(sets))
+        shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+        cuts = np.searchsorted(shard, np.arange(shards + 1)).tolist()
+        rows = [(k, keys[a:b], sets[a:b]) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+        if edges.size:
+            rows.append((-1 - int(edges[0, 0]) % shards, edges[0], edges[1]))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["row_key"], pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), keys],
-            ["doc_id", "row_key", "n_shingles", "set_id", "keys"],
+            [
+                pa.array([k for k, _, _ in rows], pa.int64()),
+                pa.array([x.tobytes() for _, x, _ in rows], pa.binary()),
+                pa.array([x.tobytes() for _, _, x in rows], pa.binary()),
+            ],
+            ["shard", "keys", "sets"],
         )
 
 
+def _join_keys(table: pa.Table) -> pa.Table:
+    """Edges between the sets that share a key of one shard."""
+    keys, sets = (np.frombuffer(b"".join(table[c].to_pylist()), dtype=np.int64) for c in ("keys", "sets"))
+    edges = np.stack([keys, sets]) if table["shard"][0].as_py() < 0 else _smallest_by_key(keys, sets)[2]
+    return pa.table({"set_id": edges[0], "hub": edges[1]})
+
+
 def _sets(words_each: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", BATCH_BYTES):
         found = list(shingle_sets(batch["text"], words_each))
@@ -244,25 +284,33 @@ def _search(percent: int, table: pa.Table) -> pa.Table:
     )
 
 
-def _neighbourhoods(described: DataFrame) -> DataFrame:
+def _neighbourhoods(docs: DataFrame, shingles: int, words_each: int, percent: int) -> DataFrame:
     """``set_id, place``: sets connected by shared keys, without the lone ones."""
-    keyed = described.select("set_id", F.explode("keys").alias("key"))
-    shared = (
-        keyed.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other")).where("hub != other")
+    edges = (
+        docs.select("text")
+        .mapInArrow(
+            partial(_send_keys, words_each, percent, shingles // SHARD_SHINGLES + 1), "shard long, keys binary, sets binary"
+        )
+        .groupBy("shard")
+        .applyInArrow(_join_keys, "set_id long, hub long")
+        .distinct()
     )
-    edges = keyed.join(shared.select("key", "hub"), "key").where("set_id != hub").select("set_id", "hub").distinct()
     return connected_components(edges, "set_id", "hub").select(F.col("vertex").alias("set_id"), F.col("label").alias("place"))
 
 
+def _small(stored: DataFrame) -> DataFrame:
+    """``stored``, marked for broadcast if it has few rows."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_SETS else stored
+
+
 def _find_links(docs: DataFrame, described: DataFrame, words_each: int, percent: int) -> DataFrame:
     """``a, b``: links that connect every group of linked, unequal sets."""
-    places = materialize(_neighbourhoods(described), "set-places")
+    shingles = described.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    places = materialize(_neighbourhoods(docs, shingles, words_each, percent), "set-places")
     one_of_each = described.groupBy("set_id").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("size"))
     wanted = materialize(places.join(one_of_each, "set_id"), "set-members")
-    chosen = wanted.select("row_key")
-    if wanted.count() <= BROADCAST_SETS:
-        chosen = F.broadcast(chosen)
-    texts = _keyed(docs).join(chosen, "row_key", "left_semi")
+    sizes = wanted.select("set_id", "size")
+    texts = _keyed(docs).join(_small(wanted.select("row_key")), "row_key", "left_semi")
     hashed = texts.mapInArrow(partial(_sets, words_each), "set_id long, hashes binary")
     blocks = F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks")
     extent = wanted.groupBy("place").agg(blocks, F.min("set_id").alias("least"))
@@ -286,8 +334,11 @@ def _find_links(docs: DataFrame, described: DataFrame, words_each: int, percent:
     if not large.take(1):
         return small.groupBy("place_bin", "block").applyInArrow(search, "a long, b long")
 
-    pivots = top_k_per_group(large, ["place"], "set_id", PIVOTS).drop("rank")
-    spread = pivots.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # What is decided about sets leaves their hashes where they are.
+    ids = large.select("set_id", "place", "blocks", "block")
+    pivots = _small(materialize(top_k_per_group(ids.drop("block"), ["place"], "set_id", PIVOTS).drop("rank"), "set-pivots"))
+    spread = large.select("set_id", "hashes").join(pivots, "set_id")
+    spread = spread.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def rows(df: DataFrame, pivot: bool, searching: bool, *more: str) -> DataFrame:
         return df.select(
@@ -299,17 +350,24 @@ def _find_links(docs: DataFrame, described: DataFrame, words_each: int, percent:
     first = rows(spread, True, True).unionByName(rows(others, False, True)).unionByName(small)
     links = materialize(first.groupBy("place_bin", "block").applyInArrow(search, "a long, b long"), "set-links")
     groups = connected_components(links, "a", "b").withColumnRenamed("vertex", "set_id")
-    labelled = large.join(groups, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    settled = labelled.join(pivots.groupBy("place").agg(F.min("set_id").alias("set_id")), ["place", "set_id"])
-    apart = labelled.join(settled.select("place", F.col("label").alias("main")), "place").where("label != main")
-    # Sets outside the pivots' group search all other blocks, home block by home block.
-    homes = apart.select("place", F.col("block").alias("home")).distinct()
-    met = large.join(homes, "place").where("block != home")
-    visits = apart.select("set_id", "place", "hashes", "blocks", F.col("block").alias("home")).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    labelled = ids.join(groups, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    settled = pivots.groupBy("place").agg(F.min("set_id").alias("set_id")).join(labelled.select("set_id", "label"), "set_id")
+    apart = labelled.join(_small(settled.select("place", F.col("label").alias("main"))), "place").where("label != main")
+    apart = _small(materialize(apart.join(sizes, "set_id").select("set_id", "place", "blocks", "block", "size"), "set-apart"))
+    # Sets outside the pivots' group search all other blocks, in packs of a block's size.
+    packs = apart.groupBy("place").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("packs"))
+    packs = _small(materialize(packs, "set-packs"))
+    met = large.join(packs, "place").withColumn("pack", F.explode(F.sequence(F.lit(0), F.col("packs") - 1)))
+    visits = (
+        large.select("set_id", "hashes")
+        .join(apart.join(packs, "place"), "set_id")
+        .withColumn("pack", F.pmod(F.xxhash64("set_id", F.lit("pack")), "packs").cast("int"))
+        .withColumnRenamed("block", "home")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where("block != home")
     )
-    second = rows(visits.where("block != home"), False, True, "home").unionByName(rows(met, False, False, "home"))
-    return links.unionByName(second.groupBy("place_bin", "block", "home").applyInArrow(search, "a long, b long"))
+    second = rows(visits, False, True, "pack").unionByName(rows(met, False, False, "pack"))
+    return links.unionByName(second.groupBy("place_bin", "block", "pack").applyInArrow(search, "a long, b long"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -322,14 +380,14 @@ def _labelled(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     one group, and all rows without words, share a label."""
     described = materialize(
         _keyed(docs).mapInArrow(
-            partial(_describe, words_each, percent),
-            "doc_id long, row_key long, n_shingles long, set_id long, keys array<long>",
+            partial(_describe, words_each),
+            "doc_id long, row_key long, n_shingles long, set_id long",
         ),
-        "shingle-keys",
+        "shingle-sets",
     )
     links = materialize(_find_links(docs, described, words_each, percent), "set-links")
     groups = connected_components(links, "a", "b").select(F.col("vertex").alias("set_id"), "label")
-    rows = described.drop("keys").join(groups, "set_id", "left")
+    rows = described.join(groups, "set_id", "left")
     return materialize(rows.withColumn("label", F.coalesce("label", "set_id")).drop("set_id"), "set-labels")
 
 
@@ -355,9 +413,8 @@ def without_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int =
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     first = rows.where("n_shingles > 0").groupBy("label").agg(F.min(order).alias("first"))
     kept = materialize(first.select("first.row_key"), "near-duplicates")
-    small = kept.count() <= BROADCAST_SETS
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    found = keyed.join(F.broadcast(kept) if small else kept, F.col("_key") == kept["row_key"], "left_semi")
+    found = keyed.join(_small(kept), F.col("_key") == kept["row_key"], "left_semi")
     # Rows repeated as they are share a key; one of them stays.
     again = rows.groupBy("row_key").count().where("count > 1 and row_key is not null").select("row_key")
     repeated = found.join(again, F.col("_key") == again["row_key"], "left_semi").dropDuplicates(["_key"])
