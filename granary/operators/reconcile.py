@@ -138,11 +138,10 @@ def self_compare_mismatches(dim: DataFrame, fact: DataFrame, id_col: str, col: s
     """A dimension compared with itself through the fact: each member paired
     with every (dimension joined to fact) row of the same id, members without
     one kept once. Counts pairs whose two values are non-null and differ;
-    with unique ids that is always 0."""
-    sub = dim.join(fact.select(id_col), id_col).select(id_col, F.col(col).alias("_other"))
+    with unique ids that is always 0. Fact rows are counted per id first, so an
+    id that most of them share is no hot key."""
+    rows = fact.groupBy(id_col).agg(F.count(F.lit(1)).alias("_rows"))
+    sub = dim.join(rows, id_col).select(id_col, F.col(col).alias("_other"), "_rows")
     pairs = dim.select(id_col, col).join(sub, id_col, "left")
-    return pairs.agg(
-        F.count_if(F.col(col).isNotNull() & F.col("_other").isNotNull() & (F.col(col) != F.col("_other")))
-        .cast("bigint")
-        .alias("mismatches")
-    )
+    differ = F.when(F.col(col) != F.col("_other"), F.col("_rows")).otherwise(0)
+    return pairs.agg(F.coalesce(F.sum(differ), F.lit(0)).cast("bigint").alias("mismatches"))

@@ -27,30 +27,22 @@ from granary.plans.staging import (
     staging_from_tables,
     staging_rows_from_tables,
 )
-from granary.plans.warehouse import DEFAULT_DATABASE
 from granary.sources.files import read_crop_lines, read_rainfall
-from granary.sources.tables import TablePublisher, create_table_as, read_table
+from granary.sources.tables import LAYER_DATABASE, TablePublisher, create_table_as, store_table
 
 
-def table_sink(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Store the landed crop lines as the table ``temp_agriculture`` of
-    ``database`` (a fresh run folder, published when complete) and return
-    the stored table."""
-    pub = TablePublisher(spark, database)
-    pub.stage("temp_agriculture", land_crops(read_crop_lines(spark, tables_dir)))
-    pub.publish()
-    return read_table(spark, f"{database}.temp_agriculture")
+def table_sink(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
+    """Store the landed crop lines as the table ``stored_crop_lines`` and return
+    it. With another ``mode`` an existing table is refused."""
+    return store_table(land_crops(read_crop_lines(spark, tables_dir)), "stored_crop_lines", mode=mode)
 
 
-def table_scan(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Store the landed rainfall as ``temp_rainfall`` and scan the whole table."""
-    pub = TablePublisher(spark, database)
-    pub.stage("temp_rainfall", land_rainfall(read_rainfall(spark, tables_dir)))
-    pub.publish()
-    return read_table(spark, f"{database}.temp_rainfall")
+def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the landed rainfall as ``stored_rainfall`` and scan the whole table."""
+    return store_table(land_rainfall(read_rainfall(spark, tables_dir)), "stored_rainfall", mode="overwrite")
 
 
-def create_source_table(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+def create_source_table(spark: SparkSession, tables_dir: str, database: str = LAYER_DATABASE) -> DataFrame:
     """The source layer stored by ``CREATE TABLE ... AS SELECT`` over the
     landed crop lines and rainfall, registered as temporary views.
 

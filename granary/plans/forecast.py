@@ -69,9 +69,10 @@ def predict(model, rows: DataFrame) -> DataFrame:
 
 
 def forecast(staging: DataFrame) -> DataFrame:
-    """One row per (state, crop): its last reported year and production and
-    the forecast for the following year."""
+    """One row per (state, crop): its last reported production and the forecast
+    for the year after the latest crop year of the whole history."""
     history = yearly_history(staging)
+    coming = history.agg(F.max("year") + 1).scalar()
     model = fit_model(with_lags(history))
     last = history.groupBy("state", "crop").agg(F.max("year").alias("year"))
     latest = history.join(last, ["state", "crop", "year"]).select(
@@ -88,7 +89,7 @@ def forecast(staging: DataFrame) -> DataFrame:
     return predict(model, rows).select(
         "state",
         "crop",
-        (F.col("year") + 1).alias("forecast_year"),
+        coming.alias("forecast_year"),
         F.col("lag1").alias("last_production"),
         F.col("prediction").alias("forecast_production"),
     )

@@ -15,6 +15,7 @@ from granary.functions.text import start_year, title_case
 from granary.plans.duckdb_sql import start_year_sql, title_case_sql
 from granary.sources.files import read_crop_lines, read_rainfall
 from granary.sources.schemas import CROP_FILE_COLUMNS
+from granary.sources.tables import store_table
 
 LANDED_CROP_COLUMNS = CROP_FILE_COLUMNS + ["source_file", "received_at"]
 
@@ -55,19 +56,25 @@ def quarantine_reason(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", reason)
 
 
-def crop_file_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed crop lines: every delivered line, year parsed, state title-cased."""
-    return land_crops(read_crop_lines(spark, tables_dir))
+def crop_file_landing(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
+    """Every delivered crop line, year parsed and state title-cased, stored as
+    ``temp_agriculture``. With another ``mode`` an existing table is refused."""
+    return store_table(land_crops(read_crop_lines(spark, tables_dir)), "temp_agriculture", mode=mode)
 
 
-def rainfall_file_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed rainfall rows with title-cased state names."""
-    return land_rainfall(read_rainfall(spark, tables_dir))
+def rainfall_file_landing(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
+    """Rainfall rows with title-cased state names, stored as ``temp_rainfall``."""
+    return store_table(land_rainfall(read_rainfall(spark, tables_dir)), "temp_rainfall", mode=mode)
 
 
 def crop_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every delivered line with its quarantine reason (null when valid)."""
-    return quarantine_reason(read_crop_lines(spark, tables_dir))
+    """Every delivered line with its quarantine reason (null when valid). Lines
+    with a reason are stored as ``quarantined_crop_lines``, valid ones as
+    ``valid_crop_lines``, from which landing can go on."""
+    tagged = quarantine_reason(read_crop_lines(spark, tables_dir))
+    invalid = store_table(tagged.where("reason is not null"), "quarantined_crop_lines", mode="overwrite")
+    valid = store_table(tagged.where("reason is null").drop("reason"), "valid_crop_lines", mode="overwrite")
+    return invalid.unionByName(valid.withColumn("reason", F.lit(None).cast("string")))
 
 
 # DuckDB reference: landed crop lines.

@@ -21,6 +21,7 @@ from granary.plans.landing import (
 )
 from granary.plans.staging import STAGING_SQL, number_staging, staging_rows_from_tables
 from granary.sources.files import read_crop_lines, read_rainfall
+from granary.sources.tables import store_table
 from granary.sources.schemas import CROP_FILE_COLUMNS
 
 OBSERVATION_KEY = ["state", "district", "crop", "year", "season"]
@@ -184,8 +185,42 @@ def rows_without_rainfall(crops: DataFrame, rainfall: DataFrame) -> DataFrame:
 
 
 def crop_rows_without_rainfall(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed crop lines the state-year join loses, with the reason."""
-    return rows_without_rainfall(
+    """Landed crop lines the state-year join loses, with the reason, stored as
+    ``crop_rows_without_rainfall``."""
+    lost = rows_without_rainfall(
+        land_crops(read_crop_lines(spark, tables_dir)), land_rainfall(read_rainfall(spark, tables_dir))
+    )
+    return store_table(lost, "crop_rows_without_rainfall", mode="overwrite")
+
+
+def account_for_lines(crops: DataFrame, rainfall: DataFrame) -> DataFrame:
+    """Per delivered file: its lines without a rainfall row, those dropped as
+    incomplete, those staged, and the staging rows they make.
+
+    A line's pairs depend on its state and year alone, so the small rainfall
+    series is counted per key and no line is paired or shuffled.
+    """
+    usable = F.col("annual").isNotNull() & ~F.isnan("annual")
+    keys = rainfall.groupBy("states", "years").agg(F.count_if(usable).alias("_usable"))
+    complete = F.lit(True)
+    for name in ("district", "crop", "season", "area", "area_units", "production", "production_units", "yield"):
+        complete = complete & F.col(name).isNotNull()
+    for name in ("area", "production", "yield"):
+        complete = complete & ~F.isnan(name)
+    paired = crops.join(small_side(keys), (crops["state"] == keys["states"]) & (crops["year"] == keys["years"]), "left")
+    staged = F.when(complete, F.col("_usable")).otherwise(0)
+    return paired.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(F.col("_usable").isNull()).alias("unmatched_lines"),
+        F.count_if(F.col("_usable").isNotNull() & (staged == 0)).alias("incomplete_lines"),
+        F.count_if(staged > 0).alias("staged_lines"),
+        F.coalesce(F.sum(staged), F.lit(0)).cast("bigint").alias("staged_rows"),
+    )
+
+
+def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every delivered crop line, file by file."""
+    return account_for_lines(
         land_crops(read_crop_lines(spark, tables_dir)), land_rainfall(read_rainfall(spark, tables_dir))
     )
 
@@ -300,3 +335,18 @@ FROM ({STAGING_SQL}) s
 WHERE area > 0 AND abs(yield - production / area) > 0.01
   AND abs(yield - production / area) > 0.01 * abs(production / area)
 """
+
+# DuckDB reference: what became of each file's lines.
+DELIVERY_RECONCILIATION_SQL = f"""
+WITH l AS (SELECT row_number() OVER () AS line, * FROM ({CROP_LANDING_SQL}) c),
+p AS (SELECT l.line, any_value(l.source_file) AS source_file, count(r.states) AS pairs,
+             count(*) FILTER (WHERE district IS NOT NULL AND crop IS NOT NULL AND season IS NOT NULL
+               AND area IS NOT NULL AND area_units IS NOT NULL AND production IS NOT NULL
+               AND production_units IS NOT NULL AND yield IS NOT NULL AND annual IS NOT NULL
+               AND NOT isnan(area) AND NOT isnan(production) AND NOT isnan(yield) AND NOT isnan(annual)) AS staged
+      FROM l LEFT JOIN ({RAINFALL_LANDING_SQL}) r ON l.state = r.states AND l.year = r.years GROUP BY l.line)
+SELECT source_file, count(*) AS line_count, count(*) FILTER (WHERE pairs = 0) AS unmatched_lines,
+       count(*) FILTER (WHERE pairs > 0 AND staged = 0) AS incomplete_lines,
+       count(*) FILTER (WHERE staged > 0) AS staged_lines, sum(staged)::BIGINT AS staged_rows
+FROM p GROUP BY source_file
+"""

@@ -23,6 +23,7 @@ from granary.plans.landing import (
 )
 from granary.sources.files import read_crop_lines, read_rainfall
 from granary.sources.schemas import STAGING_ORDER
+from granary.sources.tables import store_table
 
 # Source columns carried into staging, with their staging names, in the
 # order the null profiles report them.
@@ -107,14 +108,23 @@ def staging_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return number_staging(staging_rows_from_tables(spark, tables_dir))
 
 
-def source_join_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The uncleaned source layer: landed crop lines with their rainfall rows."""
-    return source_from_tables(spark, tables_dir)
+def source_join_load(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
+    """The uncleaned source layer: landed crop lines with their rainfall rows,
+    stored as ``temp_source`` and copied to ``source_agriculture``."""
+    joined = store_table(source_from_tables(spark, tables_dir), "temp_source", mode=mode)
+    return store_table(joined, "source_agriculture", mode=mode)
 
 
-def staging_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The staging table with gap-free ``agri_id``."""
-    return staging_from_tables(spark, tables_dir)
+def staging_load(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
+    """The staging table with gap-free ``agri_id``, stored as
+    ``staging_agriculture``; ``staging_null_counts`` reports nulls per column
+    before and after incomplete rows are dropped."""
+    source = source_from_tables(spark, tables_dir)
+    staging = store_table(build_staging(source), "staging_agriculture", mode=mode)
+    before = null_profile(select_staging_columns(source)).withColumn("moment", F.lit("before the drop"))
+    after = null_profile(staging, list(STAGING_SELECTION.values())).withColumn("moment", F.lit("after the drop"))
+    store_table(before.unionByName(after), "staging_null_counts", mode=mode)
+    return staging
 
 
 def source_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from granary.plans.staging import (
     staging_rows_from_tables,
 )
 from granary.sources.schemas import MEASURES
+from granary.sources.tables import store_table
 
 
 @dataclass(frozen=True)
@@ -194,34 +195,41 @@ def dimensions_from_tables(
     return build_dimensions(staging_rows_from_tables(spark, tables_dir), CROP_STAR, as_of)
 
 
-def dim_country_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The location dimension: distinct state and district pairs."""
-    return dimensions_from_tables(spark, tables_dir)["dim_country"]
+def _store_dimension(spark: SparkSession, tables_dir: str, dimension: Dimension, mode: str) -> DataFrame:
+    members = build_dimension(staging_rows_from_tables(spark, tables_dir), dimension)
+    return store_table(members, dimension.name, mode=mode)
 
 
-def dim_crop_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The crop dimension."""
-    return dimensions_from_tables(spark, tables_dir)["dim_crop"]
+def dim_country_load(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
+    """The location dimension: distinct state and district pairs, stored as ``dim_country``."""
+    return _store_dimension(spark, tables_dir, DIM_COUNTRY, mode)
 
 
-def dim_units_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The units dimension: observed (area unit, production unit) pairs."""
-    return dimensions_from_tables(spark, tables_dir)["dim_units"]
+def dim_crop_load(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
+    """The crop dimension, stored as ``dim_crop``."""
+    return _store_dimension(spark, tables_dir, DIM_CROP, mode)
 
 
-def dim_season_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The season dimension."""
-    return dimensions_from_tables(spark, tables_dir)["dim_season"]
+def dim_units_load(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
+    """The units dimension: observed (area unit, production unit) pairs, stored as ``dim_units``."""
+    return _store_dimension(spark, tables_dir, DIM_UNITS, mode)
 
 
-def dim_year_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The year dimension: observed crop years only."""
-    return dimensions_from_tables(spark, tables_dir)["dim_year"]
+def dim_season_load(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
+    """The season dimension, stored as ``dim_season``."""
+    return _store_dimension(spark, tables_dir, DIM_SEASON, mode)
 
 
-def fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact table: staging rows with their five dimension ids."""
-    return star_from_tables(spark, tables_dir).fact
+def dim_year_load(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
+    """The year dimension: observed crop years only, stored as ``dim_year``."""
+    return _store_dimension(spark, tables_dir, DIM_YEAR, mode)
+
+
+def fact_load(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
+    """The fact table, staging rows with their five dimension ids, stored as
+    ``fact_agriculture``."""
+    staging = number_staging(staging_rows_from_tables(spark, tables_dir))
+    return store_table(build_fact(staging, build_dimensions(staging)), "fact_agriculture", mode=mode)
 
 
 def wide_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,12 +46,11 @@ def spread(df: DataFrame) -> DataFrame:
     cores (such as one file of one row group) over all cores.
 
     Large inputs arrive as many splits and pass through unchanged; a small
-    one costs a single hash shuffle on all its columns (no sort, unlike a
-    round-robin one) and then uses every core.
+    one costs a single round-robin shuffle of the columns that are used.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *df.columns)
+        return df.repartition(cores)
     return df
 
 

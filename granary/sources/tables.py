@@ -64,11 +64,16 @@ def new_run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
 
+# Database of tables that a single layer's job stores, apart from full loads.
+LAYER_DATABASE = "crop_layers"
+
+
 class TablePublisher:
     """Write the tables of one run side by side, then publish them together.
 
-    ``stage(name, df)`` writes ``df`` under ``<root>/<name>/v<run_id>`` and
-    returns the stored rows, so later steps read the stored layer instead of
+    ``stage(name, df)`` writes ``df`` under ``<root>/_runs/<run_id>/<name>``,
+    outside any managed table's own folder (which goes when that table is
+    dropped), and returns the stored rows, so later steps read the stored layer instead of
     recomputing it. ``publish()`` re-points each catalog table
     ``<database>.<name>`` at its new folder.
     """
@@ -81,7 +86,7 @@ class TablePublisher:
         self.staged: dict[str, str] = {}
 
     def path_of(self, name: str) -> str:
-        return f"{self.root}/{name}/v{self.run_id}"
+        return f"{self.root}/_runs/{self.run_id}/{name}"
 
     def stage(self, name: str, df: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
         path = self.path_of(name)
@@ -98,3 +103,16 @@ class TablePublisher:
             full = f"{self.database}.{name}"
             self.spark.sql(f"DROP TABLE IF EXISTS {full}")
             self.spark.catalog.createTable(full, path=path, source="parquet")
+
+
+def store_table(df: DataFrame, name: str, database: str = LAYER_DATABASE, mode: str = "errorifexists") -> DataFrame:
+    """Store ``df`` as ``<database>.<name>`` and return the stored table. An
+    existing table is refused before anything is written, unless ``mode`` is
+    ``overwrite``; it then stays in place until the new rows are complete."""
+    spark = df.sparkSession
+    publisher = TablePublisher(spark, database)
+    if mode != "overwrite" and spark.catalog.tableExists(f"{database}.{name}"):
+        raise TableExistsError(f"{database}.{name} exists")
+    publisher.stage(name, df)
+    publisher.publish()
+    return read_table(spark, f"{database}.{name}")

@@ -138,28 +138,38 @@ def quarantine_stream(stream: DataFrame, quarantine: str, valid: str, checkpoint
 def arrival_windows_stream(stream: DataFrame, target: str, checkpoint: str, days: int = 7) -> StreamingQuery:
     """Lines and distinct files per fixed window of arrival time.
 
-    Windows start at the Unix epoch plus whole multiples of ``days``. The
-    watermark on arrival time lets Spark drop a window's state once it is
-    complete; each batch writes the windows it changed.
+    Windows start at the Unix epoch plus whole multiples of ``days``. Files may
+    come in any order: every line counts, however late, and the state is one
+    entry per window. ``read_complete_windows`` gives the finished ones.
     """
     counts = (
-        stream.withWatermark("received_at", "0 seconds")
-        .groupBy(F.window("received_at", f"{days} days"))
+        stream.groupBy(F.window("received_at", f"{days} days"))
         .agg(
             F.count(F.lit(1)).alias("line_count"),
             F.collect_set("source_file").alias("_files"),
+            F.max("received_at").alias("last_arrival"),
         )
         .select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             "line_count",
             F.size("_files").cast("bigint").alias("file_count"),
+            "last_arrival",
         )
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(epoch_writer(target))
     return _run(writer, checkpoint)
 
 
+def read_complete_windows(spark: SparkSession, target: str, input_ended: bool = False) -> DataFrame:
+    """Windows that ended before the latest arrival, and after the end of the
+    input also the last one."""
+    windows = read_latest(spark, target, ["window_start"])
+    latest = windows.agg(F.max("last_arrival")).scalar()
+    complete = windows if input_ended else windows.where(F.col("window_end") <= latest)
+    return complete.select("window_start", "window_end", "line_count", "file_count")
+
+
 def first_arrivals_stream(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Earliest arrival of each distinct line (ten crop-file columns; null
     equals null and NaN equals NaN), ties to the smallest file name."""

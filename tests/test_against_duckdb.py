@@ -72,6 +72,7 @@ CASES = [
     (quality.crop_rows_without_rainfall, quality.CROP_ROWS_WITHOUT_RAINFALL_SQL),
     (quality.rainfall_duplicate_keys, quality.RAINFALL_DUPLICATE_KEYS_SQL),
     (quality.yield_consistency_check, quality.YIELD_CONSISTENCY_CHECK_SQL),
+    (quality.delivery_reconciliation, quality.DELIVERY_RECONCILIATION_SQL),
     (rainfall.rainfall_anomaly_by_state, rainfall.RAINFALL_ANOMALY_BY_STATE_SQL),
     (rainfall.rainfall_coverage_by_state, rainfall.RAINFALL_COVERAGE_BY_STATE_SQL),
     (rainfall.rainfall_gap_interpolation, rainfall.RAINFALL_GAP_INTERPOLATION_SQL),
@@ -113,7 +114,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "crop_file_landing", "source_join_load", "staging_load", "fact_load", "wide_report",
     "load_checks_suite", "season_crop_ranking", "exact_duplicate_crop_lines",
     "conflicting_crop_observations", "crop_rows_without_rainfall", "rainfall_duplicate_keys",
-    "crop_corrections_merge", "rainfall_gap_interpolation", "yield_outlier_detection",
+    "crop_corrections_merge", "delivery_reconciliation", "rainfall_gap_interpolation", "yield_outlier_detection",
 }]
 
 

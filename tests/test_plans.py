@@ -3,6 +3,8 @@ and no single-partition exchange of staging rows in the id operator."""
 
 from __future__ import annotations
 
+import re
+
 from granary.operators.ids import assign_ids
 from granary.plans.reports import season_crop_ranking
 from granary.plans.staging import STAGING_ORDER, staging_rows_from_tables
@@ -15,8 +17,10 @@ def plan_of(df) -> str:
 def test_reports_use_no_python_and_prune_columns(spark, small_dir):
     plan = plan_of(season_crop_ranking(spark, small_dir))
     assert "PythonUDF" not in plan and "EvalPython" not in plan
-    assert "ReadSchema: struct<state:string,district:string,crop:string,year:string,season:string" in plan
-    assert "source_file" not in plan.split("crop_production.parquet")[1].split("\n")[0] if "crop_production.parquet" in plan else True
+    scans = re.findall(r"FileScan parquet \[([^]]*)\]", plan)
+    crops = next(columns for columns in scans if "district" in columns)
+    assert "production#" in crops
+    assert "source_file" not in crops and "received_at" not in crops
 
 
 def test_rainfall_join_is_broadcast(spark, small_dir):
