@@ -2,7 +2,7 @@
 
 Menus, notices and other furniture recur on the pages of a site. A first pass
 hashes the element subtrees of every page: once with their text, and, for
-elements that don't carry running text, once by markup alone, so a menu with
+elements that hold no running text, once by markup alone, so a menu with
 other links on each page is still the same menu. Spark counts the hashes per
 host; those on a large share of its pages are the site's template. A second
 pass drops template subtrees and elements that name themselves as furniture
@@ -46,6 +46,8 @@ BLOCKS = frozenset(
     " h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 RUNNING_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre b i em strong span a td li dd dt".split())
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+PROSE_WORDS = 8  # so many words in one piece are running text in any element
 FURNITURE = frozenset(
     "head nav footer aside form button select script style noscript template iframe svg object dialog menu textarea".split()
 )
@@ -62,10 +64,11 @@ _SCOPE = frozenset("article aside blockquote body div footer form header li main
 
 
 class _Element:
-    __slots__ = ("blocks", "frame", "label", "named", "tag", "words")
+    __slots__ = ("blocks", "frame", "label", "named", "prose", "tag", "words")
 
     def __init__(self, tag: str, label: str, named: bool, blocks: int):
         self.tag, self.label, self.named, self.blocks = tag, label, named, blocks
+        self.prose = False  # whether it holds running text
         self.frame: list[str] = []
         self.words: list[str] = []
 
@@ -130,6 +133,7 @@ class PageReader(HTMLParser):
             self.text.append(data)
             if self.hashing and not self.inside and (words := data.strip()):
                 self.open[-1].words.append(words)
+                self.open[-1].prose |= self.open[-1].tag in PROSE or words.count(" ") >= PROSE_WORDS
 
     def _close(self, depth: int) -> None:
         while len(self.open) > depth:
@@ -147,9 +151,11 @@ class PageReader(HTMLParser):
                 parent.words.append(str(exact))
                 if parent.frame[-1:] != [str(frame)]:
                     parent.frame.append(str(frame))
-                own = {exact} if element.tag in RUNNING_TEXT else {exact, frame}
-                self.hashes |= own
-                drop = drop or not self.template.isdisjoint(own)
+                parent.prose |= element.prose
+                own = {exact} if element.prose or element.tag in RUNNING_TEXT else {exact, frame}
+                if element.tag in BLOCKS:  # a phrase inside a sentence may recur
+                    self.hashes |= own
+                    drop = drop or not self.template.isdisjoint(own)
             if drop:
                 if element.tag not in BLOCKS:
                     self._end_block()
