@@ -1,13 +1,13 @@
 """Set-similarity join and connected components on DataFrames.
 
 ``jaccard_pairs`` finds every pair of entities whose token sets have Jaccard
-similarity of at least ``threshold`` without comparing all pairs. Tokens are
-ordered rarest first; two sets meeting the threshold must share a token in
-their prefixes of length ``|s| - ceil(threshold * |s|) + 1`` (prefix
-filtering; the code uses ``floor``, a prefix at least that long, so floating
-rounding can never lose a pair), and their sizes must be within a factor ``threshold`` of each
-other (size filtering). Candidates are pairs sharing a prefix token; each is
-then verified with its exact overlap, so the result is exact.
+similarity of at least ``threshold`` without comparing all pairs. Two such sets
+of sizes a and b differ in at most ``h = (a + b) * (1 - threshold) / (1 +
+threshold)`` tokens. With the tokens split into ``h + 3`` parts, they agree on
+at least three whole parts, so any three parts together make a key, and sets
+sharing a key are compared. The result is exact. A set has about h^3 / 6 keys
+for each size its partners can have, which suits sets of up to some dozens of
+tokens, also where there are few different tokens.
 
 ``connected_components`` labels each vertex with the smallest vertex of its
 component, in a number of rounds that grows with the logarithm of the longest
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.operators.ids import assign_ids
@@ -33,6 +33,64 @@ def _less(a: Sequence[Column], b: Sequence[Column]) -> Column:
     return out
 
 
+def candidate_pairs(sets: DataFrame, entity: Sequence[str], threshold: float) -> DataFrame:
+    """Pairs of entities that can reach ``threshold``, among them all that do.
+
+    ``sets`` has one row per entity with ``tokens``, an array of distinct
+    integers. Returns ``<e>_a`` and ``<e>_b`` for each entity column.
+    """
+    size, slack = F.size("tokens"), 1e-9
+    partners = F.sequence(F.ceil(size * threshold - slack), F.floor(size / threshold + slack))
+    by_size = sets.select(*entity, "tokens", size.cast("long").alias("_size"), F.explode(partners).alias("_other"))
+    differing = (F.col("_size") + F.col("_other")) * ((1 - threshold) / (1 + threshold))
+    by_size = by_size.withColumn("_parts", F.floor(differing + slack) + 3)
+
+    def upto(first: Column | int, last: int) -> Column:
+        return F.sequence(first if isinstance(first, Column) else F.lit(first).cast("long"), F.col("_parts") - last)
+
+    def content(part: Column) -> Column:
+        return F.xxhash64(part, F.filter("tokens", lambda t: F.pmod(t, F.col("_parts")) == part))
+
+    held = by_size.withColumn("_held", F.transform(upto(0, 1), content))
+
+    def at(i: Column) -> Column:
+        return F.get("_held", i.cast("int"))
+
+    sizes = [F.least("_size", "_other"), F.greatest("_size", "_other")]
+    threes = F.flatten(
+        F.transform(
+            upto(0, 3),
+            lambda i: F.flatten(
+                F.transform(
+                    upto(i + 1, 2),
+                    lambda j: F.transform(upto(j + 1, 1), lambda k: F.xxhash64(*sizes, at(i), at(j), at(k))),
+                )
+            ),
+        )
+    )
+    keys = held.select(*entity, "_size", "_other", F.explode(threes).alias("_key"))
+    a = keys.select(*[F.col(c).alias(f"{c}_a") for c in entity], "_key", "_size", "_other")
+    b = keys.select(
+        *[F.col(c).alias(f"{c}_b") for c in entity], "_key", F.col("_other").alias("_size"), F.col("_size").alias("_other")
+    )
+    ea, eb = [F.col(f"{c}_a") for c in entity], [F.col(f"{c}_b") for c in entity]
+    return a.join(b, ["_key", "_size", "_other"]).where(_less(ea, eb)).select(*ea, *eb).distinct()
+
+
+def token_sets(memberships: DataFrame, entity: Sequence[str], token: str, min_size: int = 1) -> DataFrame:
+    """One row per entity with ``tokens``, its distinct tokens as sorted numbers.
+    Numbers follow frequency, so common tokens fall into different parts."""
+    sets = memberships.select(*entity, token).distinct()
+    freq = sets.groupBy(token).agg(F.count(F.lit(1)).alias("_freq"))
+    number = assign_ids(freq, "_number", ["_freq", token]).select(token, "_number")
+    return (
+        sets.join(number, token)
+        .groupBy(*entity)
+        .agg(F.sort_array(F.collect_list("_number")).alias("tokens"))
+        .where(F.size("tokens") >= min_size)
+    )
+
+
 def jaccard_pairs(
     memberships: DataFrame,
     entity: Sequence[str],
@@ -47,40 +105,18 @@ def jaccard_pairs(
     ascending entity order), ``shared`` and ``jaccard``.
     """
     entity = list(entity)
-    sets = memberships.select(*entity, token).distinct()
-    sizes = sets.groupBy(*entity).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= min_size)
-    sets = sets.join(sizes, entity)
-    freq = sets.groupBy(token).agg(F.count(F.lit(1)).alias("_freq"))
-    order = assign_ids(freq, "_token_rank", ["_freq", token])
-    ranked = sets.join(order.select(token, "_token_rank"), token)
-    pos = F.row_number().over(Window.partitionBy(*entity).orderBy("_token_rank"))
-    prefix_len = F.col("_size") - F.floor(F.col("_size") * F.lit(threshold)) + 1
-    prefix = ranked.withColumn("_pos", pos).where(F.col("_pos") <= prefix_len)
-
-    a = prefix.select(*[F.col(c).alias(f"{c}_a") for c in entity], token, F.col("_size").alias("_size_a"))
-    b = prefix.select(*[F.col(c).alias(f"{c}_b") for c in entity], token, F.col("_size").alias("_size_b"))
-    ea = [F.col(f"{c}_a") for c in entity]
-    eb = [F.col(f"{c}_b") for c in entity]
-    candidates = (
-        a.join(b, token)
-        .where(_less(ea, eb))
-        .where(F.col("_size_b") >= F.lit(threshold) * F.col("_size_a"))
-        .where(F.col("_size_a") >= F.lit(threshold) * F.col("_size_b"))
-        .select(*ea, *eb, "_size_a", "_size_b")
-        .distinct()
-    )
-    ta = sets.select(*[F.col(c).alias(f"{c}_a") for c in entity], token)
-    tb = sets.select(*[F.col(c).alias(f"{c}_b") for c in entity], token)
-    overlap = (
-        candidates.join(ta, [f"{c}_a" for c in entity])
-        .join(tb, [*[f"{c}_b" for c in entity], token])
-        .groupBy(*[f"{c}_a" for c in entity], *[f"{c}_b" for c in entity], "_size_a", "_size_b")
-        .agg(F.count(F.lit(1)).alias("shared"))
+    sets = materialize(token_sets(memberships, entity, token, min_size), "token-sets")
+    pairs = candidate_pairs(sets, entity, threshold)
+    for side in ("a", "b"):
+        named = sets.select(*[F.col(c).alias(f"{c}_{side}") for c in entity], F.col("tokens").alias(f"_{side}"))
+        pairs = pairs.join(named, [f"{c}_{side}" for c in entity])
+    shared = F.size(F.array_intersect("_a", "_b")).cast("long")
+    return (
+        pairs.withColumn("shared", shared)
+        .withColumn("jaccard", F.col("shared") / (F.size("_a") + F.size("_b") - F.col("shared")))
+        .where(F.col("jaccard") >= threshold - 1e-12)
+        .select(*[f"{c}_a" for c in entity], *[f"{c}_b" for c in entity], "shared", "jaccard")
     )
-    jac = F.col("shared") / (F.col("_size_a") + F.col("_size_b") - F.col("shared"))
-    return overlap.select(
-        *[f"{c}_a" for c in entity], *[f"{c}_b" for c in entity], "shared", jac.alias("jaccard")
-    ).where(F.col("jaccard") >= F.lit(threshold) - F.lit(1e-12))
 
 
 def _neighbour_minimum(edges: DataFrame) -> DataFrame:
