@@ -187,10 +187,12 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     runs = keyed.where(F.octet_length("text") >= length).mapInArrow(partial(_find_runs, length), RUNS)
     # Double the anchors' ranks: equal pairs have equal strings of twice the length.
     runs = materialize(runs.withColumn("rank", F.xxhash64("rank", "next")).drop("next"), "passage-runs")
-    alike = (
+    # Stored on its own, so that the join below can split a rank that many runs share.
+    alike = materialize(
         runs.groupBy("rank")
         .agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
-        .where("n > 1")
+        .where("n > 1"),
+        "passage-alike",
     )
     kept = materialize(runs.join(alike.drop("n"), "rank"), "passage-ranks")
     # Double once more, with the rank of the whole run: past the length.
