@@ -8,7 +8,8 @@ host; those on a large share of its pages are the site's template. A second
 pass drops template subtrees and elements that name themselves as furniture
 (``nav``, ``footer``, a class ``sidebar`` and the like) and returns the rest as
 blocks of text. Inside an ``article`` or ``main`` element recurrence says
-nothing against a text, so only named furniture is dropped there.
+nothing against a text, so only named furniture is dropped there. An element
+that encloses one of them is never template.
 
 Pages are read in a stream without building trees, so depth and broken nesting
 do no harm. A host with most of the pages is counted with map-side combining,
@@ -48,6 +49,7 @@ BLOCKS = frozenset(
 RUNNING_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre b i em strong span a td li dd dt".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 PROSE_WORDS = 8  # so many words in one piece are running text in any element
+ARTICLE = frozenset(("article", "main"))
 FURNITURE = frozenset(
     "head nav footer aside form button select script style noscript template iframe svg object dialog menu textarea".split()
 )
@@ -64,11 +66,12 @@ _SCOPE = frozenset("article aside blockquote body div footer form header li main
 
 
 class _Element:
-    __slots__ = ("blocks", "frame", "label", "named", "prose", "tag", "words")
+    __slots__ = ("article", "blocks", "frame", "label", "named", "prose", "tag", "words")
 
     def __init__(self, tag: str, label: str, named: bool, blocks: int):
         self.tag, self.label, self.named, self.blocks = tag, label, named, blocks
         self.prose = False  # whether it holds running text
+        self.article = tag in ARTICLE  # whether it is or encloses an article
         self.frame: list[str] = []
         self.words: list[str] = []
 
@@ -120,7 +123,7 @@ class PageReader(HTMLParser):
         if named:
             self._end_block()
         self.open.append(_Element(tag, label, named, len(self.blocks)))
-        self.inside += tag in ("article", "main")
+        self.inside += tag in ARTICLE
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -141,8 +144,9 @@ class PageReader(HTMLParser):
             if element.tag in BLOCKS or element.named:
                 self._end_block()
             self.open.pop()
+            self.open[-1].article |= element.article
             drop = element.named
-            if element.tag in ("article", "main"):
+            if element.tag in ARTICLE:
                 self.inside -= 1
             elif self.hashing and not self.inside and element.tag not in ("html", "body", "head"):
                 exact = _hash("text", element, element.words)
@@ -153,7 +157,7 @@ class PageReader(HTMLParser):
                     parent.frame.append(str(frame))
                 parent.prose |= element.prose
                 own = {exact} if element.prose or element.tag in RUNNING_TEXT else {exact, frame}
-                if element.tag in BLOCKS:  # a phrase inside a sentence may recur
+                if element.tag in BLOCKS and not element.article:  # a phrase inside a sentence may recur
                     self.hashes |= own
                     drop = drop or not self.template.isdisjoint(own)
             if drop:

@@ -26,6 +26,18 @@ def test_template_and_furniture_go(spark):
     assert texts[90] == texts[91] == ""
 
 
+def texts_of(spark, pages: list[str]) -> list[str]:
+    """Main texts of pages of one host."""
+    rows = [(i, f"http://site.example/{i}", page) for i, page in enumerate(pages)]
+    found = site_templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_article_in_a_wrapper_stays(spark):
+    page = "<body><div id=page><ul><li>Home</li></ul><article><h1>Story {0}</h1><p>Text {0}.</p></article></div></body>"
+    assert texts_of(spark, [page.format(i) for i in range(20)]) == [f"Story {i}\n\nText {i}." for i in range(20)]
+
+
 def test_longest_rule_decides(spark):
     rules = [("com", "/", "allow"), ("a.com", "/en/", "block"), ("www.a.com", "/en/", "allow"), ("net", "/es/", "block")]
     urls = {
