@@ -7,7 +7,8 @@ other links on each page is still the same menu. Spark counts the hashes per
 host; those on a large share of its pages are the site's template. A second
 pass drops template subtrees and elements that name themselves as furniture
 (``nav``, ``footer``, a class ``sidebar`` and the like) and returns the rest as
-blocks of text. Inside an ``article`` or ``main`` element recurrence says
+blocks of text. Wrappers of whole pages have such names too (``with-sidebar``),
+so an element with most of the page's running text is kept whatever its name. Inside an ``article`` or ``main`` element recurrence says
 nothing against a text, so only named furniture is dropped there. An element
 that encloses one of them is never template.
 
@@ -22,10 +23,11 @@ form one site; a page is read in full, however long.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from hashlib import blake2b
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,9 +52,8 @@ RUNNING_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre b i em strong span
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 PROSE_WORDS = 8  # so many words in one piece are running text in any element
 ARTICLE = frozenset(("article", "main"))
-FURNITURE = frozenset(
-    "head nav footer aside form button select script style noscript template iframe svg object dialog menu textarea".split()
-)
+NO_TEXT = frozenset("head button select script style noscript template iframe svg object textarea".split())
+FURNITURE = NO_TEXT | frozenset("nav footer aside dialog menu".split())
 NAMED_FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal"
     r"|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe"
@@ -66,10 +67,11 @@ _SCOPE = frozenset("article aside blockquote body div footer form header li main
 
 
 class _Element:
-    __slots__ = ("article", "blocks", "frame", "label", "named", "prose", "tag", "words")
+    __slots__ = ("article", "blocks", "doubtful", "frame", "label", "named", "prose", "tag", "words")
 
-    def __init__(self, tag: str, label: str, named: bool, blocks: int):
-        self.tag, self.label, self.named, self.blocks = tag, label, named, blocks
+    def __init__(self, tag: str, label: str, named: bool, doubtful: bool, blocks: int):
+        self.tag, self.label, self.blocks = tag, label, blocks
+        self.named, self.doubtful = named, doubtful  # furniture by its tag, or by a name that wrappers have too
         self.prose = False  # whether it holds running text
         self.article = tag in ARTICLE  # whether it is or encloses an article
         self.frame: list[str] = []
@@ -89,15 +91,16 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.template, self.hashing = template, hashing
         self.hashes: set[int] = set()
-        self.blocks: list[tuple[bool, str]] = []
-        self.open = [_Element("", "", False, 0)]
+        self.blocks: list[tuple[bool, bool, str]] = []  # inside an article, running text, text
+        self.doubtful: list[tuple[int, int]] = []  # first and last block, plus one
+        self.open = [_Element("", "", False, False, 0)]
         self.text: list[str] = []
         self.inside = 0
 
     def _end_block(self) -> None:
         block = " ".join("".join(self.text).split())
         if block:
-            self.blocks.append((self.inside > 0, block))
+            self.blocks.append((self.inside > 0, self.open[-1].tag in PROSE or block.count(" ") >= PROSE_WORDS, block))
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -117,12 +120,15 @@ class PageReader(HTMLParser):
             if self.open[depth].tag in _SCOPE:
                 break
         label = " ".join(f"{k}={v}" for k, v in attrs if v and k in ("class", "id", "role"))
-        named = tag in FURNITURE or bool(label and any(NAMED_FURNITURE.search(v) for k, v in attrs if v and k in ("class", "id", "role")))
-        if tag == "header" and not self.inside:
-            named = True
-        if named:
+        named = tag in FURNITURE or (tag == "header" and not self.inside)
+        doubtful = tag == "form" or bool(
+            label
+            and tag not in ("html", "body")
+            and any(NAMED_FURNITURE.search(v) for k, v in attrs if v and k in ("class", "id", "role"))
+        )
+        if named or doubtful:
             self._end_block()
-        self.open.append(_Element(tag, label, named, len(self.blocks)))
+        self.open.append(_Element(tag, label, named, doubtful, len(self.blocks)))
         self.inside += tag in ARTICLE
 
     def handle_endtag(self, tag: str) -> None:
@@ -141,11 +147,11 @@ class PageReader(HTMLParser):
     def _close(self, depth: int) -> None:
         while len(self.open) > depth:
             element = self.open[-1]
-            if element.tag in BLOCKS or element.named:
+            if element.tag in BLOCKS or element.named or element.doubtful:
                 self._end_block()
             self.open.pop()
             self.open[-1].article |= element.article
-            drop = element.named
+            drop = element.named and (not element.article or element.tag in NO_TEXT)
             if element.tag in ARTICLE:
                 self.inside -= 1
             elif self.hashing and not self.inside and element.tag not in ("html", "body", "head"):
@@ -164,6 +170,10 @@ class PageReader(HTMLParser):
                 if element.tag not in BLOCKS:
                     self._end_block()
                 del self.blocks[element.blocks :]
+                while self.doubtful and self.doubtful[-1][1] > element.blocks:
+                    self.doubtful.pop()
+            elif (element.named or element.doubtful) and len(self.blocks) > element.blocks:
+                self.doubtful.append((element.blocks, len(self.blocks)))
 
     def read(self, html: str) -> PageReader:
         self.feed(html)
@@ -172,10 +182,49 @@ class PageReader(HTMLParser):
         self._close(1)
         return self
 
+    def _sizes(self, use: list[bool]) -> list[int]:
+        """Lengths of the running text, or of all text if none is running."""
+        sizes = [len(text) * used for used, (_, _, text) in zip(use, self.blocks, strict=True)]
+        running = [size * prose for size, (_, prose, _) in zip(sizes, self.blocks, strict=True)]
+        return running if any(running) else sizes
+
+    def _depths(self, sizes: list[int], wraps: Callable[[int, int], bool] = lambda first, last: True) -> list[int]:
+        """How many pieces of furniture enclose each block. An element with most
+        of the text wraps the page and is none."""
+        upto = [0, *accumulate(sizes)]
+        edges = [0] * len(upto)
+        for first, last in self.doubtful:
+            if 2 * (upto[last] - upto[first]) <= upto[-1] or not wraps(first, last):
+                edges[first] += 1
+                edges[last] -= 1
+        return list(accumulate(edges))[:-1]
+
+    def _article_blocks(self) -> list[bool]:
+        """Which blocks can be main text: those in articles, unless all articles
+        are in furniture and there is more text outside of both."""
+        within = [inside for inside, _, _ in self.blocks]
+        if not any(within):
+            return [True] * len(within)
+        if self.doubtful:
+            sizes = self._sizes([True] * len(within))
+            depths = self._depths(sizes, lambda first, last: any(within[first:last]))
+            if all(depth for inside, depth in zip(within, depths, strict=True) if inside):
+                free = sum(n for n, inside, depth in zip(sizes, within, depths, strict=True) if not inside and not depth)
+                if free > sum(n for n, inside in zip(sizes, within, strict=True) if inside):
+                    return [not inside for inside in within]
+        return within
+
     def main_text(self) -> str:
-        """The article's blocks or, on a page without an article, all blocks."""
-        inside = [text for within, text in self.blocks if within]
-        return "\n\n".join(inside or [text for _, text in self.blocks])
+        """The article's blocks or, on a page without an article, all blocks;
+        without furniture, as far as that leaves half of the running text."""
+        use = self._article_blocks()
+        sizes = self._sizes(use)
+        depths = self._depths(sizes)
+        most = 0
+        while 2 * sum(n for n, depth in zip(sizes, depths, strict=True) if depth <= most) < sum(sizes):
+            most += 1
+        kept = zip(self.blocks, use, depths, strict=True)
+        return "\n\n".join(text for (_, _, text), used, depth in kept if used and depth <= most)
 
 
 def _hash_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,28 @@ def test_article_in_a_wrapper_stays(spark):
     assert texts_of(spark, [page.format(i) for i in range(20)]) == [f"Story {i}\n\nText {i}." for i in range(20)]
 
 
+def test_wrappers_named_like_furniture_stay(spark):
+    text, side = "<h1>Story</h1><p>Text of the story.</p>", "<div class='sidebar'><p>Aside</p></div>"
+    result = "<div class='search-result'><article><p>Found {}</p></article></div>"
+    pages = [
+        f"<body class='post has-sidebar'>{text}{side}</body>",
+        f"<body><div class='content with-sidebar'>{text}{side}</div></body>",
+        f"<body><div class='content with-sidebar'>{text}</div>{side}</body>",
+        f"<body><div id='search-result'><article>{text}</article></div>{side}</body>",
+        f"<body><form><div>{text}</div>{side}</form></body>",
+        f"<body><article>{text}</article><aside><article><p>Aside</p></article></aside></body>",
+        f"<body><div>{text}</div><div class='related'><article><p>Aside</p></article></div></body>",
+        f"<body><form><div>{text}</div><aside><article><p>Aside</p></article></aside></form></body>",
+        f"<body><div class='with-sidebar'><article>{text}</article></div><div class='notice'><p>{'Long notice. ' * 9}</p></div></body>",
+        f"<body><h2>Hits</h2>{''.join(result.format(i) for i in range(3))}</body>",
+    ]
+    # A host each, so that nothing recurs.
+    rows = [(i, f"http://{i}.example/", page) for i, page in enumerate(pages)]
+    found = site_templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    texts = [r.text for r in found.orderBy("page_id").collect()]
+    assert texts == ["Story\n\nText of the story."] * 9 + ["Found 0\n\nFound 1\n\nFound 2"]
+
+
 def test_longest_rule_decides(spark):
     rules = [("com", "/", "allow"), ("a.com", "/en/", "block"), ("www.a.com", "/en/", "allow"), ("net", "/es/", "block")]
     urls = {
