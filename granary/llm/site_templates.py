@@ -8,9 +8,14 @@ host; those on a large share of its pages are the site's template. A second
 pass drops template subtrees and elements that name themselves as furniture
 (``nav``, ``footer``, a class ``sidebar`` and the like) and returns the rest as
 blocks of text. Wrappers of whole pages have such names too (``with-sidebar``),
-so an element with most of the page's running text is kept whatever its name. Inside an ``article`` or ``main`` element recurrence says
-nothing against a text, so only named furniture is dropped there. An element
-that encloses one of them is never template.
+so an element with most of the page's running text is kept whatever its name.
+What encloses an ``article`` or ``main`` element is never template.
+
+Inside an article only blocks with the same text count as recurring, such as a
+notice or a sign-up box. Headings, list items and table cells stay there unless
+their whole container recurs: they are the article's own, however common. An
+article that consists of little but recurring blocks was published on several
+pages and is kept.
 
 Pages are read in a stream without building trees, so depth and broken nesting
 do no harm. A host with most of the pages is counted with map-side combining,
@@ -40,6 +45,7 @@ from granary.sources.session import materialize
 
 LEAST_PAGES = 5
 LEAST_SHARE = 0.2
+OWN_SHARE = 0.25
 BATCH_BYTES = 8 << 20
 BROADCAST_HOSTS = 100_000
 
@@ -50,6 +56,8 @@ BLOCKS = frozenset(
 )
 RUNNING_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre b i em strong span a td li dd dt".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ITEMS = frozenset("li td th tr thead tbody tfoot dt dd caption figcaption summary".split())
 PROSE_WORDS = 8  # so many words in one piece are running text in any element
 ARTICLE = frozenset(("article", "main"))
 NO_TEXT = frozenset("head button select script style noscript template iframe svg object textarea".split())
@@ -93,6 +101,7 @@ class PageReader(HTMLParser):
         self.hashes: set[int] = set()
         self.blocks: list[tuple[bool, bool, str]] = []  # inside an article, running text, text
         self.doubtful: list[tuple[int, int]] = []  # first and last block, plus one
+        self.recurring: list[tuple[int, int, bool]] = []  # the same, in articles, and whether it can go
         self.open = [_Element("", "", False, False, 0)]
         self.text: list[str] = []
         self.inside = 0
@@ -140,7 +149,7 @@ class PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag not in ("script", "style"):
             self.text.append(data)
-            if self.hashing and not self.inside and (words := data.strip()):
+            if self.hashing and (words := data.strip()):
                 self.open[-1].words.append(words)
                 self.open[-1].prose |= self.open[-1].tag in PROSE or words.count(" ") >= PROSE_WORDS
 
@@ -154,24 +163,35 @@ class PageReader(HTMLParser):
             drop = element.named and (not element.article or element.tag in NO_TEXT)
             if element.tag in ARTICLE:
                 self.inside -= 1
-            elif self.hashing and not self.inside and element.tag not in ("html", "body", "head"):
+            elif self.hashing and element.tag not in ("html", "body", "head"):
                 exact = _hash("text", element, element.words)
-                frame = _hash("markup", element, element.frame)
                 parent = self.open[-1]
                 parent.words.append(str(exact))
-                if parent.frame[-1:] != [str(frame)]:
-                    parent.frame.append(str(frame))
                 parent.prose |= element.prose
-                own = {exact} if element.prose or element.tag in RUNNING_TEXT else {exact, frame}
-                if element.tag in BLOCKS and not element.article:  # a phrase inside a sentence may recur
+                own = {exact}
+                if not self.inside and not element.prose:
+                    frame = _hash("markup", element, element.frame)
+                    if parent.frame[-1:] != [str(frame)]:
+                        parent.frame.append(str(frame))
+                    if element.tag not in RUNNING_TEXT:
+                        own.add(frame)
+                if element.tag not in BLOCKS or element.article:  # a phrase inside a sentence may recur
+                    pass
+                elif not self.inside:
                     self.hashes |= own
                     drop = drop or not self.template.isdisjoint(own)
+                elif element.words:
+                    self.hashes |= own
+                    if exact in self.template and len(self.blocks) > element.blocks:
+                        part = element.tag in HEADINGS or element.tag in ITEMS or parent.tag in ITEMS
+                        self.recurring.append((element.blocks, len(self.blocks), not part))
             if drop:
                 if element.tag not in BLOCKS:
                     self._end_block()
                 del self.blocks[element.blocks :]
-                while self.doubtful and self.doubtful[-1][1] > element.blocks:
-                    self.doubtful.pop()
+                for spans in (self.doubtful, self.recurring):
+                    while spans and spans[-1][1] > element.blocks:
+                        spans.pop()
             elif (element.named or element.doubtful) and len(self.blocks) > element.blocks:
                 self.doubtful.append((element.blocks, len(self.blocks)))
 
@@ -214,10 +234,23 @@ class PageReader(HTMLParser):
                     return [not inside for inside in within]
         return within
 
+    def _without_recurring(self, use: list[bool]) -> list[bool]:
+        """``use`` without what recurs in the site's articles. Where hardly
+        anything else is left, the article itself was published repeatedly."""
+        if not self.recurring:
+            return use
+        own, kept = use.copy(), use.copy()
+        for first, last, removable in self.recurring:
+            own[first:last] = [False] * (last - first)
+            if removable:
+                kept[first:last] = own[first:last]
+        length, whole = (sum(len(text) for (_, _, text), used in zip(self.blocks, x, strict=True) if used) for x in (own, use))
+        return kept if sum(own) >= OWN_SHARE * sum(use) or length >= OWN_SHARE * whole else use
+
     def main_text(self) -> str:
         """The article's blocks or, on a page without an article, all blocks;
         without furniture, as far as that leaves half of the running text."""
-        use = self._article_blocks()
+        use = self._without_recurring(self._article_blocks())
         sizes = self._sizes(use)
         depths = self._depths(sizes)
         most = 0

@@ -60,6 +60,17 @@ def test_wrappers_named_like_furniture_stay(spark):
     assert texts == ["Story\n\nText of the story."] * 9 + ["Found 0\n\nFound 1\n\nFound 2"]
 
 
+def test_recurring_boxes_leave_articles(spark):
+    page = (
+        "<body><main><h1>Story {0}</h1><div><h3>Letter</h3><p>Sign up for our weekly letter.</p></div><h2>Parts</h2>"
+        "<ul><li>Salt</li><li>Part {0}</li></ul><div><p>Text {0}.</p></div><p>Advert of the day</p></main></body>"
+    )
+    copy = "<body><article><h1>Copy</h1><p>The same article.</p><p>On several pages.</p></article></body>"
+    texts = texts_of(spark, [page.format(i) for i in range(20)] + [copy] * 10)
+    assert texts[:20] == [f"Story {i}\n\nParts\n\nSalt\n\nPart {i}\n\nText {i}." for i in range(20)]
+    assert texts[20:] == ["Copy\n\nThe same article.\n\nOn several pages."] * 10
+
+
 def test_longest_rule_decides(spark):
     rules = [("com", "/", "allow"), ("a.com", "/en/", "block"), ("www.a.com", "/en/", "allow"), ("net", "/es/", "block")]
     urls = {
