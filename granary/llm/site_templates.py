@@ -19,7 +19,7 @@ pages and is kept.
 
 Pages are read in a stream without building trees, so depth and broken nesting
 do no harm. A host with most of the pages is counted with map-side combining,
-and only the hashes above a fixed share of its pages come back.
+and only hashes found on a fifth of its pages or on a thousand come back.
 
 Defined cases: null or empty html gives an empty text; pages without a host
 form one site; a page is read in full, however long.
@@ -45,9 +45,11 @@ from granary.sources.session import materialize
 
 LEAST_PAGES = 5
 LEAST_SHARE = 0.2
+ENOUGH_PAGES = 1_000  # on a large host, whatever their share
 OWN_SHARE = 0.25
 BATCH_BYTES = 8 << 20
-BROADCAST_HOSTS = 100_000
+BROADCAST_HASHES = 2_000_000
+LONGEST_LIST = 1_000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -106,6 +108,10 @@ class PageReader(HTMLParser):
         self.text: list[str] = []
         self.inside = 0
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers, which the parser counts here, aren't needed."""
+        return j
+
     def _end_block(self) -> None:
         block = " ".join("".join(self.text).split())
         if block:
@@ -261,42 +267,69 @@ class PageReader(HTMLParser):
 
 
 def _hash_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each subtree hash of a page, with the page's other columns."""
     for batch in slices(batches, "html", BATCH_BYTES):
-        hosts, hashes = [], []
-        for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
+        rows, hashes = [], []
+        for row, html in enumerate(batch["html"]):
             found = PageReader().read(html.as_py() or "").hashes
             hashes += found
-            hosts += [host] * len(found)
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())], ["host", "hash"])
+            rows += [row] * len(found)
+        names = [name for name in batch.schema.names if name != "html"]
+        columns = [batch[name].take(pa.array(rows, pa.int64())) for name in names]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(hashes, pa.int64())], [*names, "hash"])
 
 
 def site_templates(pages: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
-    """``host, template``: hashes of the subtrees that recur on a host's pages.
-    ``pages`` has columns host and html."""
+    """``host, hash`` of the subtrees that recur on a host's pages. ``pages`` has
+    columns host and html."""
     counts = pages.select("host", "html").mapInArrow(_hash_pages, "host string, hash long").groupBy("host", "hash").count()
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    often = (F.col("count") >= LEAST_PAGES) & (F.col("count") >= F.lit(least_share) * F.col("pages"))
-    return counts.join(sizes, "host").where(often).groupBy("host").agg(F.collect_list("hash").alias("template"))
+    enough = F.least(F.lit(least_share) * F.col("pages"), F.lit(ENOUGH_PAGES))
+    often = (F.col("count") >= LEAST_PAGES) & (F.col("count") >= enough)
+    return counts.join(sizes, "host").where(often).select("host", "hash")
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html", BATCH_BYTES):
         texts = []
-        templates: dict[str, frozenset[int]] = {}
-        for host, template, html in zip(batch["host"].to_pylist(), batch["template"], batch["html"], strict=True):
-            if host not in templates:
-                templates[host] = frozenset(template.as_py() or ())
-            texts.append(PageReader(templates[host], bool(templates[host])).read(html.as_py() or "").main_text())
+        templates: dict[tuple, frozenset[int]] = {}
+        lists = zip(batch["host"].to_pylist(), batch["page"].to_pylist(), strict=True)
+        for key, template, html in zip(lists, batch["template"], batch["html"], strict=True):
+            if key not in templates:
+                templates[key] = frozenset(template.as_py() or ())
+            texts.append(PageReader(templates[key], bool(templates[key])).read(html.as_py() or "").main_text())
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text`` for each row of ``pages`` (page_id, url, html)."""
-    hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    templates = materialize(site_templates(hosted), "site-templates")
-    if templates.count() <= BROADCAST_HOSTS:
-        templates = F.broadcast(templates)
-    return hosted.join(templates, "host", "left").mapInArrow(_extract, "page_id long, url string, text string")
+def _if_small(table: DataFrame, hashes: int) -> DataFrame:
+    return F.broadcast(table) if hashes <= BROADCAST_HASHES else table
+
+
+def extract_main_text(pages: DataFrame, longest_list: int = LONGEST_LIST) -> DataFrame:
+    """``page_id, url, text`` for each row of ``pages`` (page_id, url, html).
+
+    A host's template goes to each of its pages as one list. If that has more
+    than ``longest_list`` hashes, each page gets only those found on it."""
+    hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"), F.lit(0).cast("long").alias("page"))
+    found = materialize(site_templates(hosted), "site-templates")
+    sizes = found.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    hashes, longest = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first()
+    lists = found.withColumn("page", F.lit(0).cast("long"))
+    if longest > longest_list:
+        large = materialize(sizes.where(F.col("n") > longest_list).select("host", F.lit(True).alias("large")), "site-large")
+        marked = hosted.join(_if_small(large, hashes), "host", "left")
+        hosted = marked.withColumn("page", F.when(F.col("large"), F.xxhash64("html")).otherwise(F.col("page"))).drop("large")
+        on_pages = (
+            marked.where("large")
+            .select("host", F.xxhash64("html").alias("page"), "html")
+            .mapInArrow(_hash_pages, "host string, page long, hash long")
+            .join(_if_small(found, hashes), ["host", "hash"])
+            .distinct()
+        )
+        lists = materialize(lists.join(large, "host", "left_anti").unionByName(on_pages), "site-lists")
+        hashes = lists.count()
+    lists = lists.groupBy("host", "page").agg(F.collect_list("hash").alias("template"))
+    return hosted.join(_if_small(lists, hashes), ["host", "page"], "left").mapInArrow(_extract, "page_id long, url string, text string")
 
 
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:

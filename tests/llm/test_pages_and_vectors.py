@@ -71,6 +71,18 @@ def test_recurring_boxes_leave_articles(spark):
     assert texts[20:] == ["Copy\n\nThe same article.\n\nOn several pages."] * 10
 
 
+def test_templates_of_large_hosts(spark):
+    # A notice on 1,100 of 6,000 pages, and a host with more template hashes than one list may hold.
+    notice = "<div><p>Notice of this section.</p></div>"
+    pages = [f"<body><p>Text {i}.</p>{notice if i < 1100 else ''}</body>" for i in range(6000)]
+    assert texts_of(spark, pages) == [f"Text {i}." for i in range(6000)]
+    boxes = "".join(f"<div><p>Box {k}</p></div>" for k in range(4))
+    rows = [(i, f"http://{i % 2}.example/", f"<p>Text {i}.</p>{boxes if i % 2 else notice}") for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = site_templates.extract_main_text(pages, longest_list=5)
+    assert [r.text for r in found.orderBy("page_id").collect()] == [f"Text {i}." for i in range(40)]
+
+
 def test_longest_rule_decides(spark):
     rules = [("com", "/", "allow"), ("a.com", "/en/", "block"), ("www.a.com", "/en/", "allow"), ("net", "/es/", "block")]
     urls = {
