@@ -1,18 +1,15 @@
 """Remove byte strings that occur more than once in a corpus.
 
 A byte goes when a string of ``length`` bytes that covers it also starts
-anywhere else, in the same text or in another. Repeats are found by prefix
-doubling, as in building a suffix array: positions get a rank by their first
-bytes, and pairs of ranks at growing offsets give ranks of longer strings,
-until a position is unique or its string is long enough.
-
-Ranking every byte of a corpus would take many times its size, so only anchors
-are ranked. An anchor is the position with the smallest hash among the first
-three quarters of some ``length``-byte string; equal strings have it at the
-same place. All strings with one anchor form a run of neighbouring starts. An
-anchor that is unique in its first quarter ends its run; runs whose whole text
-repeats are repeats throughout; only what lies between is decided string by
-string, by comparing hashes of the strings themselves. The result is exact.
+anywhere else, in the same text or in another. Sorting all positions by what
+follows them, as a suffix array does, would take many times the size of the
+corpus, so only anchors are compared, by hashes of the bytes after them. An
+anchor is the position with the smallest hash among the first three quarters of
+some ``length``-byte string; equal strings have it at the same place. All
+strings with one anchor form a run of neighbouring starts. An anchor that is
+unique in its first quarter ends its run; runs whose whole text repeats are
+repeats throughout; only what lies between is decided string by string, by
+comparing hashes of the strings themselves. The result is exact.
 
 Sorting and counting go through aggregations that combine before the shuffle,
 and strings are compared in shards by their own hash, each sent once per batch,
@@ -185,7 +182,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     of what to remove. ``docs`` has column text."""
     keyed = docs.select(text_key().alias("text_key"), "text")
     runs = keyed.where(F.octet_length("text") >= length).mapInArrow(partial(_find_runs, length), RUNS)
-    # Double the anchors' ranks: equal pairs have equal strings of twice the length.
+    # Both ranks as one: equal pairs have equal strings of twice the length.
     runs = materialize(runs.withColumn("rank", F.xxhash64("rank", "next")).drop("next"), "passage-runs")
     # Stored on its own, so that the join below can split a rank that many runs share.
     alike = materialize(
@@ -195,7 +192,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         "passage-alike",
     )
     kept = materialize(runs.join(alike.drop("n"), "rank"), "passage-ranks")
-    # Double once more, with the rank of the whole run: past the length.
+    # Runs with equal anchors, told apart by the hash of their whole text.
     pairs = materialize(
         kept.where("mixed")
         .groupBy("rank", "whole")
