@@ -27,6 +27,7 @@ SEPARATORS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SAMPLE_ROWS = 1_000
+VARIETY_WORDS = 10_000
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -73,6 +74,18 @@ def repeated_window_words(words: Column, window: int = 8) -> Column:
     return F.when(F.size(words) < window, 0).otherwise(counted).cast("long")
 
 
+def _different_words(text: Column) -> Column:
+    """Different words in each VARIETY_WORDS words, added up. Over a whole text
+    their share would fall with its length."""
+
+    def in_parts(words: Column) -> Column:
+        parts = F.sequence(F.lit(1), F.size(words), F.lit(VARIETY_WORDS))
+        return F.aggregate(parts, F.lit(0), lambda n, k: n + F.size(F.array_distinct(F.slice(words, k, VARIETY_WORDS))))
+
+    words = F.split(text, r"[\x20\x09-\x0D]+")
+    return F.when(F.col("n_words") <= VARIETY_WORDS, F.size(F.array_distinct(words))).otherwise(let(words, in_parts))
+
+
 def with_base_measures(docs: DataFrame) -> DataFrame:
     """``docs`` with word, symbol and repetition counts of each whole text."""
     text = F.coalesce("text", F.lit(""))
@@ -103,9 +116,7 @@ def rejection_rules() -> dict[str, Column]:
         "exclamations": 4 * _count_of(text, "!") > words,
         "capitals": 2 * _count_of(text, CAPITALS) > F.col("word_chars"),
         "lines cut short": 10 * F.regexp_count(text, F.lit(r"(?m)(?:\.\.\.|…)$")) > 3 * F.greatest(lines, F.lit(4)),
-        "few different words": 20
-        * F.size(F.array_distinct(F.split(text, r"[\x20\x09-\x0D]+")))
-        < words,
+        "few different words": 20 * _different_words(text) < words,
     }
 
 

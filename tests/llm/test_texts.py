@@ -107,6 +107,14 @@ def test_quality_measures(documents, rows):
     assert not any(r[4] and r[5] for r in got)
 
 
+def test_long_texts_are_not_rejected_for_length(spark):
+    # Made-up words, drawn from a rich and a poor vocabulary.
+    rng = np.random.default_rng(3)
+    texts = [(i, " ".join(f"w{k}" for k in rng.integers(0, most, 250_000))) for i, most in enumerate((10_000, 300))]
+    judged = quality_cascade.judge_quality(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: r.kept for r in judged.select("doc_id", "kept").collect()} == {0: True, 1: False}
+
+
 def test_language_model_beats_unigrams(spark, documents):
     # Made-up sentences in which every second word follows from the one before.
     texts = [(i, " ".join(f"{a}x {a}y" for a in np.random.default_rng(i).choice(list("abcdefgh"), 40)), i % 5 == 1) for i in range(60)]
