@@ -27,8 +27,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 _rng = random.Random(20011)
-_BYTE_CODE = np.array([_rng.getrandbits(64) | 1 for _ in range(256)], dtype=np.uint64)
-LOWER_CODE = _BYTE_CODE[_LOWER]
+BYTE_CODE = np.array([_rng.getrandbits(64) | 1 for _ in range(256)], dtype=np.uint64)
+LOWER_CODE = BYTE_CODE[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -36,14 +36,16 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def _power_table(base: int, n: int) -> np.ndarray:
-    """``base`` to the power 0 to n - 1, modulo 2**64, kept per process."""
+    """``base`` to the power 0 to n - 1, modulo 2**64. A table for pieces of the
+    usual size is kept per process; one for a longer text goes with it."""
     table = _powers.get(base)
     if table is None or len(table) < n:
-        size = max(n, PIECE_BYTES + 4096)
-        table = np.full(size, base, dtype=np.uint64)
+        usual = PIECE_BYTES + 4096
+        table = np.full(max(n, usual), base, dtype=np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
-        _powers[base] = table
+        if n <= usual:
+            _powers[base] = table
     return table
 
 
@@ -60,7 +62,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 class PrefixHashes:
     """Hashes of any substring of one byte array, from running sums."""
 
-    def __init__(self, data: np.ndarray, code: np.ndarray = _BYTE_CODE):
+    def __init__(self, data: np.ndarray, code: np.ndarray = BYTE_CODE):
         n = len(data)
         self._sums = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(code[data] * _power_table(_BASE, n)[:n], out=self._sums[1:])
@@ -136,13 +138,14 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word, in order, and where each text's words begin."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, code: np.ndarray = LOWER_CODE) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word, in order, and where each text's words begin. With
+    BYTE_CODE, ``A`` and ``a`` differ."""
     separator = _SEPARATOR[data]
     hashes, firsts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for a, b in _pieces(separator, offsets):
         own = offsets[np.searchsorted(offsets, a) : np.searchsorted(offsets, b, side="right")] - a
         starts, ends = word_spans(data[a:b], own)
-        hashes.append(PrefixHashes(data[a:b], LOWER_CODE).of(starts, ends))
+        hashes.append(PrefixHashes(data[a:b], code).of(starts, ends))
         firsts.append(starts + a)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(firsts), offsets)
