@@ -28,9 +28,9 @@ import hashlib
 import os
 import re
 from array import array
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +40,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from granary.llm.text_arrays import slices
 from granary.sources.files import input_path
 from granary.sources.session import materialize
 
 BLOCK_BYTES = 8 << 20
 BLOCK_DOCS = 1 << 16
+SLICE_BYTES = 1 << 20
 CACHED_UNITS = 300_000
 SPACE = "▁"
 
@@ -76,58 +78,80 @@ class AlignedUnits(dict):
         self._bpe = Tokenizer.from_file(bpe_file)
         self._bpe.encode_special_tokens = True
         byte = _byte_of_character()
-        self._a_bytes = {i: bytes(byte[c] for c in token if c in byte) for token, i in self._bpe.get_vocab().items()}
+        self._a_bytes = [b""] * self._bpe.get_vocab_size()
+        for token, i in self._bpe.get_vocab().items():
+            self._a_bytes[i] = bytes(byte[c] for c in token if c in byte)
         self._pieces = pieces = sentencepiece.SentencePieceProcessor(model_file=pieces_file)
         self._b_bytes = [
             bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace(SPACE, " ").encode()
             for i in range(pieces.get_piece_size())
         ]
+        self._a_length, self._b_length = (np.array(list(map(len, x))) for x in (self._a_bytes, self._b_bytes))
+        # How an id is written inside a group, and at the end of its side.
+        self._names = np.array(
+            [f"{i}{mark}" for x, marks in ((self._a_bytes, ",|"), (self._b_bytes, ",;")) for mark in marks for i in range(len(x))],
+            dtype=object,
+        )
         self.forget()
 
     def forget(self) -> None:
         self.clear()
-        self.labels: list[bytes] = []
+        self.labels: list[str] = []
         self.sizes = array("q")  # for each unit: tokens of both, groups, links, 1 if it can't be reproduced
         self.pairs, self.times, self.ends = array("q"), array("q"), array("q", [0])
 
-    def __missing__(self, unit: str) -> int:
-        a = self._bpe.encode(unit, add_special_tokens=False).ids
-        b = self._pieces.encode(unit[1:]) if unit != " " else [self._pieces.piece_to_id(SPACE)]
-        a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        wrong = not unit.encode() == b"".join(a_bytes) == b"".join(b_bytes)
-        groups = [] if wrong else _groups(a, b, list(map(len, a_bytes)), list(map(len, b_bytes)))
-        links: Counter = Counter()
-        for x, y in groups:
-            for i, m in Counter(x).items():
-                for j, n in Counter(y).items():
-                    links[i << 32 | j] += m * n
-        self.labels.append(b";".join(b"%s|%s" % (_listed(x), _listed(y)) for x, y in groups))
-        self.sizes.extend([len(a), len(b), len(groups), sum(links.values()), wrong])
-        self.pairs.extend(links.keys())
-        self.times.extend(links.values())
-        self.ends.append(len(self.pairs))
-        self[unit] = len(self.labels) - 1
-        return self[unit]
-
-
-def _listed(ids: list[int]) -> bytes:
-    return ",".join(map(str, ids)).encode()
-
-
-def _groups(a: list[int], b: list[int], a_length: list[int], b_length: list[int]) -> list[tuple[list[int], list[int]]]:
-    """Ids of both sides between neighbouring offsets where both have an end."""
-    groups, i, j, first_i, first_j, at_a, at_b = [], 0, 0, 0, 0, 0, 0
-    while i < len(a) or j < len(b):
-        if at_a <= at_b:
-            at_a += a_length[i]
-            i += 1
-        else:
-            at_b += b_length[j]
-            j += 1
-        if at_a == at_b:
-            groups.append((a[first_i:i], b[first_j:j]))
-            first_i, first_j = i, j
-    return groups
+    def learn(self, units: list[str]) -> None:
+        """Align units not seen before, all at once."""
+        a = [x.ids for x in self._bpe.encode_batch_fast(units, add_special_tokens=False)]
+        b = self._pieces.encode([u[1:] for u in units], num_threads=1)
+        if " " in units:  # sentencepiece has no token for nothing
+            b[units.index(" ")] = [self._pieces.piece_to_id(SPACE)]
+        length = np.array([len(u.encode()) for u in units])
+        wrong = np.zeros(len(units), dtype=np.int64)
+        for ids, held in ((a, self._a_bytes), (b, self._b_bytes)):
+            if b"".join(map(held.__getitem__, chain.from_iterable(ids))) != "".join(units).encode():
+                wrong |= [b"".join(map(held.__getitem__, x)) != u.encode() for x, u in zip(ids, units, strict=True)]
+        for k in np.flatnonzero(wrong):
+            a[k], b[k], length[k] = [], [], 0
+        n_a, n_b = (np.array(list(map(len, x))) for x in (a, b))
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64) for x in (a, b))
+        a_end, b_end, unit_end = np.cumsum(self._a_length[a]), np.cumsum(self._b_length[b]), np.cumsum(length)
+        common = np.intersect1d(a_end, b_end, assume_unique=True)
+        a_group, b_group, unit = (np.searchsorted(*x) for x in ((common, a_end), (common, b_end), (unit_end, common)))
+        group, pairs, times = _links(a_group, a, b_group, b, len(common))
+        n_links = np.zeros(len(units), dtype=np.int64)
+        np.add.at(n_links, unit[group], times)
+        self.pairs.frombytes(pairs.tobytes())
+        self.times.frombytes(times.tobytes())
+        ends = self.ends[-1] + np.cumsum(np.bincount(unit[group], minlength=len(units)))
+        self.ends.frombytes(ends.tobytes())
+        n_groups = np.bincount(unit, minlength=len(units))
+        self.sizes.frombytes(np.stack([n_a, n_b, n_groups, n_links, wrong], axis=1).tobytes())
+        self.labels += self._labels(a_group, a, b_group, b, n_a + n_b)
+        self.update(zip(units, range(len(self), len(self) + len(units)), strict=True))
+
+    def _labels(self, a_group: np.ndarray, a: np.ndarray, b_group: np.ndarray, b: np.ndarray, tokens: np.ndarray) -> list[str]:
+        """The groups of each unit as text, each with a semicolon after it."""
+        side = np.concatenate([2 * a_group, 2 * b_group + 1])
+        last = np.concatenate([np.diff(x, append=-1) != 0 for x in (a_group, b_group)])
+        n, m = len(self._a_bytes), len(self._b_bytes)
+        name = np.concatenate([a, b + 2 * n]) + last * np.repeat([n, m], [len(a), len(b)])
+        names = self._names[name[np.argsort(side, kind="stable")]].tolist()
+        ends = np.cumsum(tokens).tolist()
+        return ["".join(names[i:j]) for i, j in zip([0, *ends], ends, strict=False)]
+
+
+def _links(a_group: np.ndarray, a: np.ndarray, b_group: np.ndarray, b: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group, id pair and number of links of each different pair within a group."""
+    a_key, a_times = np.unique(a_group << 32 | a, return_counts=True)
+    b_key, b_times = np.unique(b_group << 32 | b, return_counts=True)
+    b_count = np.bincount(b_key >> 32, minlength=groups)
+    b_first = np.cumsum(b_count) - b_count
+    partners = b_count[a_key >> 32]
+    row = np.repeat(np.arange(len(a_key)), partners)
+    other = b_first[a_key[row] >> 32] + np.arange(len(row)) - (np.cumsum(partners) - partners)[row]
+    pairs = (a_key[row] & 0xFFFFFFFF) << 32 | b_key[other] & 0xFFFFFFFF
+    return a_key[row] >> 32, pairs, a_times[row] * b_times[other]
 
 
 def _merge(pair: np.ndarray, place: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -191,22 +215,28 @@ def _align_partition(bpe_file: str, pieces_file: str, schema: pa.Schema, batches
         row = {"block": number, "doc_id": ids, "groups_sha256": hashes} | _index_block(units, flat, docs)
         row |= dict(zip(("n_a", "n_b", "n_groups", "n_links"), sums.T[:4], strict=True))
         ids, hashes, words, size, number = [], [], [], 0, number + 1
-        if len(units) > CACHED_UNITS:
-            units.forget()
         return pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in schema], schema=schema)
 
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            text = text.as_py()
-            found = [units[u] for u in _UNIT_EDGE.split(" " + text)] if text else []
-            if any(units.sizes[5 * u + 4] for u in found):
-                found = []
+    for batch in slices(batches, "text", SLICE_BYTES):
+        texts = [_UNIT_EDGE.split(" " + text) if text else [] for text in batch["text"].to_pylist()]
+        unseen = list(set().union(*texts).difference(units))
+        if unseen:
+            units.learn(unseen)
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), texts, strict=True):
+            found = np.array([units[u] for u in text], dtype=np.int64)
+            if len(found) and np.frombuffer(units.sizes, dtype=np.int64)[5 * found + 4].any():
+                found = found[:0]
             ids.append(doc_id)
-            words.append(np.array(found, dtype=np.int64))
-            hashes.append(hashlib.sha256(b";".join([units.labels[u] for u in found])).hexdigest() if found else "")
-            size += len(text or "")
-            if size >= BLOCK_BYTES or len(ids) == BLOCK_DOCS:
+            words.append(found)
+            label = "".join([units.labels[u] for u in found.tolist()])
+            hashes.append(hashlib.sha256(label[:-1].encode()).hexdigest() if label else "")
+            size += sum(map(len, text))
+            if len(ids) == BLOCK_DOCS:
                 yield block()
+        if size >= BLOCK_BYTES:
+            yield block()
+            if len(units) > CACHED_UNITS:
+                units.forget()
     if ids:
         yield block()
 
