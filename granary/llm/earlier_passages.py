@@ -40,7 +40,7 @@ from granary.sources.session import materialize
 BATCH_BYTES = 1 << 20
 GROUP_WORDS = 8
 MOST_STRETCHES = 5_000
-BUCKET_WORDS = 2_000_000
+BUCKET_WORDS = 250_000
 BROADCAST_BYTES = 64 << 20
 
 STRETCHES = "doc long, text_key long, start int, windows int, minimiser long, content long"
