@@ -1,100 +1,140 @@
-"""Next-year production forecast per state and crop.
-
-A linear model from Spark ML is fitted on the whole history in log space, so
-crops of very different sizes share one scale-free model: each (state, crop,
-year) total's ``log1p`` is predicted from the ``log1p`` of the two previous
-years' totals and the year's rainfall relative to the state's mean. The
-forecast for the year after a pair's last report uses its last two totals and
-a relative rainfall of 1 (the coming year's rainfall is not known yet). History features come from
-self-joins on the previous years, so no per-pair series is collected.
+"""Next-year production forecast per state and crop, and how well it does.
+
+The forecast starts from the last reported total and predicts, in log space so
+that crops of all sizes share one model, by what factor the next one differs:
+from the change before, from how far the last total lies from the pair's own
+mean, and from the last year's rainfall relative to the state's mean. Every
+feature is known before the forecast year begins.
+
+One least-squares model is fitted for each forecast year, on earlier years only.
+Spark adds up the products that its equations consist of, by year; the driver
+adds these few numbers over the years and solves five-by-five equations. Hence
+testing the method on all past years costs no more than one forecast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.functions.exact import exact_sum
 from granary.plans.staging import staging_rows_from_tables
 
-FEATURES = ["log_lag1", "log_lag2", "rainfall"]
+FEATURES = ["level", "one", "change", "distance", "rain"]
+# Weight of the assumption that nothing changes, in observations.
+PRIOR = 10.0
 
+_PAIR = ["state", "crop"]
 
-def yearly_history(staging: DataFrame) -> DataFrame:
-    """Production per (state, crop, year) with the state's rainfall that year
-    relative to the state's mean over its years."""
-    prod = staging.groupBy("state", "crop", "year").agg(exact_sum("production").alias("production"))
-    rain = staging.groupBy("state", "year").agg(F.avg("annual_rainfall").alias("r"))
-    mean = rain.groupBy("state").agg(F.avg("r").alias("m"))
-    relative = rain.join(mean, "state").select(
-        "state", "year", F.when(F.col("m") != 0, F.col("r") / F.col("m")).otherwise(F.lit(1.0)).alias("rainfall")
-    )
-    return prod.join(relative, ["state", "year"])
 
-
-def with_lags(history: DataFrame) -> DataFrame:
-    """History rows with the production of the two previous years."""
-    keys = ["state", "crop", "year"]
-    lag1 = history.select("state", "crop", (F.col("year") + 1).alias("year"), F.col("production").alias("lag1"))
-    lag2 = history.select("state", "crop", (F.col("year") + 2).alias("year"), F.col("production").alias("lag2"))
-    return _logs(history.join(lag1, keys).join(lag2, keys)).withColumn(
-        "label", F.log1p(F.greatest("production", F.lit(0.0)))
-    )
+def _log(total: str) -> Column:
+    return F.log1p(F.least(F.greatest(F.col(total), F.lit(0.0)), F.lit(1e300)))
 
 
-def _logs(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
+def yearly_history(staging: DataFrame) -> DataFrame:
+    """Production per (state, crop, year) with the state's rainfall that year
+    relative to its mean up to then."""
+    prod = staging.groupBy(*_PAIR, "year").agg(exact_sum("production").alias("production"))
+    rain = staging.groupBy("state", "year").agg(F.avg("annual_rainfall").alias("fallen"))
+    so_far = F.avg("fallen").over(Window.partitionBy("state").orderBy("year"))
+    rain = rain.select("state", "year", F.when(so_far != 0, F.col("fallen") / so_far).otherwise(F.lit(1.0)).alias("rainfall"))
+    return prod.join(rain, ["state", "year"])
+
+
+def with_features(history: DataFrame) -> DataFrame:
+    """What was known before each reported year: the pair's last total as
+    ``last`` and the model's features, all null in its first year."""
+    order = Window.partitionBy(*_PAIR).orderBy("year")
+    known = history.withColumn("log", _log("production")).withColumns(
         {
-            "log_lag1": F.log1p(F.greatest("lag1", F.lit(0.0))),
-            "log_lag2": F.log1p(F.greatest("lag2", F.lit(0.0))),
+            "last": F.lag("production").over(order),
+            "level": F.lag("log").over(order),
+            "before": F.lag("log", 2).over(order),
+            "mean": F.avg("log").over(order.rowsBetween(Window.unboundedPreceding, -1)),
+            "rain": F.lag("rainfall").over(order) - 1,
         }
     )
+    return known.withColumns(
+        {
+            "one": F.lit(1.0),
+            "change": F.col("level") - F.coalesce("before", "level"),
+            "distance": F.col("level") - F.col("mean"),
+            "level": F.col("level") / 10,
+            "factor": F.col("log") - F.col("level"),
+        }
+    ).drop("before", "mean")
 
 
-def fit_model(training: DataFrame):
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
+def fit_by_year(rows: DataFrame, years: list[int]) -> DataFrame:
+    """``year`` and the model's weights ``w`` for each of ``years``, fitted on the
+    reported totals of earlier years."""
+    reported = rows.where("last is not null and factor is not null")
+    products = [F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}") for a in FEATURES for b in [*FEATURES, "factor"]]
+    sums = {r.year: np.array(r[1:], dtype=float) for r in reported.groupBy("year").agg(*products).collect()}
+    size, weights = len(FEATURES), []
+    for year in years:
+        total = sum((s for y, s in sums.items() if y < year), np.zeros(size * (size + 1))).reshape(size, size + 1)
+        solved = np.linalg.solve(total[:, :size] + PRIOR * np.eye(size), total[:, size])
+        weights.append((year, solved.tolist()))
+    return rows.sparkSession.createDataFrame(weights, "year int, w array<double>")
 
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(training)
-    return LinearRegression(featuresCol="features", labelCol="label", regParam=0.0).fit(assembled)
 
-
-def predict(model, rows: DataFrame) -> DataFrame:
-    from pyspark.ml.feature import VectorAssembler
-
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-    return (
-        model.transform(assembled).withColumn("prediction", F.greatest(F.expm1("prediction"), F.lit(0.0)))
-    )
+def predict(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """``rows`` with ``forecast``, from the model of their year."""
+    factor = sum((F.col("w")[i] * F.col(f) for i, f in enumerate(FEATURES)), F.lit(0.0))
+    total = F.greatest(F.expm1(_log("last") + factor), F.lit(0.0))
+    return rows.join(F.broadcast(models), "year").withColumn("forecast", total).drop("w")
 
 
 def forecast(staging: DataFrame) -> DataFrame:
     """One row per (state, crop): its last reported production and the forecast
     for the year after the latest crop year of the whole history."""
     history = yearly_history(staging)
-    coming = history.agg(F.max("year") + 1).scalar()
-    model = fit_model(with_lags(history))
-    last = history.groupBy("state", "crop").agg(F.max("year").alias("year"))
-    latest = history.join(last, ["state", "crop", "year"]).select(
-        "state", "crop", "year", F.col("production").alias("lag1")
-    )
-    before = history.select(
-        "state", "crop", (F.col("year") + 1).alias("year"), F.col("production").alias("lag2")
+    last_year = history.agg(F.max("year")).first()[0]
+    coming = 0 if last_year is None else last_year + 1
+    asked = history.select(*_PAIR).distinct().select(
+        *_PAIR, F.lit(coming).alias("year"), F.lit(None).cast("double").alias("production"), F.lit(None).cast("double").alias("rainfall")
     )
-    rows = _logs(
-        latest.join(before, ["state", "crop", "year"], "left")
-        .withColumn("lag2", F.coalesce("lag2", "lag1"))
-        .withColumn("rainfall", F.lit(1.0))
+    rows = with_features(history.unionByName(asked))
+    predicted = predict(rows.where(F.col("year") == coming), fit_by_year(rows, [coming]))
+    return predicted.select(
+        *_PAIR,
+        F.col("year").alias("forecast_year"),
+        F.col("last").alias("last_production"),
+        F.col("forecast").alias("forecast_production"),
     )
-    return predict(model, rows).select(
-        "state",
-        "crop",
-        coming.alias("forecast_year"),
-        F.col("lag1").alias("last_production"),
-        F.col("prediction").alias("forecast_production"),
+
+
+def relative_error(predicted: str | Column, actual: str | Column) -> Column:
+    """Distance of two values relative to their sizes, from 0 to 1."""
+    p, a = (F.col(x) if isinstance(x, str) else x for x in (predicted, actual))
+    size = F.abs(p) + F.abs(a)
+    return F.when(size == 0, F.lit(0.0)).otherwise(F.abs(p - a) / size)
+
+
+def backtest(staging: DataFrame) -> DataFrame:
+    """Mean errors per state when each past total is forecast from the years
+    before it, and when the last total is simply repeated."""
+    rows = with_features(yearly_history(staging)).where("last is not null")
+    years = sorted(r.year for r in rows.select("year").distinct().collect())
+    return (
+        predict(rows, fit_by_year(rows, years))
+        .groupBy("state")
+        .agg(
+            F.count(F.lit(1)).alias("tested_count"),
+            F.avg(relative_error("last", "production")).alias("naive_error"),
+            F.avg(relative_error("forecast", "production")).alias("forecast_error"),
+        )
     )
 
 
 def production_forecast_next_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next year's production per state and crop from past production and rainfall."""
     return forecast(staging_rows_from_tables(spark, tables_dir))
+
+
+def production_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the forecast in each state, next to repeating the
+    last total."""
+    return backtest(staging_rows_from_tables(spark, tables_dir))

@@ -28,7 +28,7 @@ from granary.plans.staging import (
     staging_rows_from_tables,
 )
 from granary.sources.schemas import MEASURES
-from granary.sources.tables import TablePublisher, store_table
+from granary.sources.tables import TablePublisher, latest_snapshot, store_table
 
 
 @dataclass(frozen=True)
@@ -186,17 +186,25 @@ def store_star(staging: DataFrame, database: str, as_of: str | dt.date | None =
     """Store numbered ``staging`` with the dimensions and the fact built from it
     as one run in ``database``, replacing earlier ones; return stored staging."""
     publisher = TablePublisher(staging.sparkSession, database)
+    stored = stage_star(publisher, staging, as_of)
+    publisher.publish()
+    return stored
+
+
+def stage_star(publisher: TablePublisher, staging: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
+    """Write ``staging`` and all that is built from it, to be published."""
     stored = publisher.stage("staging_agriculture", staging)
     dims = {name: publisher.stage(name, dim) for name, dim in build_dimensions(stored, CROP_STAR, as_of).items()}
     publisher.stage(CROP_STAR.name, build_fact(stored, dims))
-    publisher.publish()
     return stored
 
 
 def stored_star(spark: SparkSession, database: str) -> StarTables:
-    """The tables of a finished load, for checks and reports on what is stored."""
-    dims = {d.name: spark.table(f"{database}.{d.name}") for d in CROP_STAR.dimensions}
-    return StarTables(spark.table(f"{database}.staging_agriculture"), dims, spark.table(f"{database}.{CROP_STAR.name}"))
+    """The tables of a finished load, for checks and reports on what is stored.
+    All come from the same publication."""
+    snapshot = latest_snapshot(spark, database)
+    dims = {d.name: snapshot.table(spark, d.name) for d in CROP_STAR.dimensions}
+    return StarTables(snapshot.table(spark, "staging_agriculture"), dims, snapshot.table(spark, CROP_STAR.name))
 
 
 def dimensions_from_tables(

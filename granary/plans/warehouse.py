@@ -36,6 +36,9 @@ WAREHOUSE_TABLES = [
     "fact_agriculture",
 ]
 
+# Watermark of a warehouse without lines, before any arrival time.
+NOTHING_LOADED = -(1 << 62)
+
 # Database the packaged jobs load into.
 DEFAULT_DATABASE = "crop_warehouse"
 
@@ -101,7 +104,8 @@ def load_warehouse(
     built = build_dimensions(staging, CROP_STAR, as_of)
     dims = {name: stage(name, dim) for name, dim in built.items()}
     stage("fact_agriculture", build_fact(staging, dims))
-    pub.publish()
+    last = landed.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    pub.publish(NOTHING_LOADED if last is None else last)
     return table_counts(spark, database)
 
 
