@@ -39,7 +39,7 @@ BLOCK_BYTES = 4 << 20
 FREQUENT_WORDS = 1_000
 CLASSES = 32
 EXCHANGE_ROUNDS = 8
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 500_000
 TRANSITION_PRIOR = 20.0
 
 END = CLASSES  # the class of the end token
@@ -198,11 +198,12 @@ def _ask(
             shard = _shard(words, shards)
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            asked = np.flatnonzero(np.diff(cuts))
+            parts = [order[cuts[k] : cuts[k + 1]] for k in asked]
             yield pa.RecordBatch.from_pydict(
                 {
-                    "shard": np.arange(shards),
-                    "block": np.full(shards, row["block"]),
+                    "shard": asked,
+                    "block": np.full(len(asked), row["block"]),
                     "words": [words[p].tobytes() for p in parts],
                     "counts": [counts[p].astype("<u4").tobytes() for p in parts],
                     "classes": [best[p].tobytes() for p in parts],
