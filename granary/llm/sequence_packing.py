@@ -13,7 +13,7 @@ the last window of a partition can be partly empty.
 
 Defined cases: a null or empty text is a single end-of-document token; a text
 longer than a pool spans many windows; an empty table gives no pieces.
-Strings of special tokens inside a text are ordinary text.
+The string of a special token inside a text becomes that token.
 """
 
 from __future__ import annotations
@@ -35,9 +35,10 @@ from granary.sources.files import input_path
 
 TIERS = (2048, 1024, 512, 256)
 END_OF_DOCUMENT = 1
-POOL_TOKENS = 1 << 21
+POOL_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 17
-CACHED_UNITS = 300_000
+CACHED_UNITS = 150_000
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long,"
@@ -54,10 +55,12 @@ class Tokenizer(dict):
 
     Tokens never span a single space between two visible characters, so a text
     is encoded unit by unit, and units seen before come from this dictionary.
+    A special token's string in a text becomes that token.
     """
 
     def __init__(self, ranks_file: str):
         super().__init__()
+        self._special = re.compile("(" + "|".join(map(re.escape, SPECIAL_TOKENS)) + ")")
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -71,6 +74,13 @@ class Tokenizer(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        first, *others = self._special.split(text)
+        ids = self._encode_plain(first)
+        for special, plain in zip(others[::2], others[1::2], strict=True):
+            ids += SPECIAL_TOKENS[special].to_bytes(4, "little") + self._encode_plain(plain)
+        return ids
+
+    def _encode_plain(self, text: str) -> bytes:
         if _DOUBLE_SPACE.search(text):
             units = _UNIT_EDGE.split(text)
         else:

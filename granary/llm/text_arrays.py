@@ -12,6 +12,7 @@ vertical tab, form feed and carriage return. ``A`` to ``Z`` count as ``a`` to
 
 from __future__ import annotations
 
+import ctypes
 import random
 from collections.abc import Iterator
 
@@ -87,6 +88,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def return_memory() -> None:
+    """Hand freed memory back to the system. Python workers outlive their tasks,
+    and what one job leaves allocated would add to the next one's."""
+    pa.default_memory_pool().release_unused()
+    libc = ctypes.CDLL(None)
+    if hasattr(libc, "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose texts hold about ``most_bytes``, or one row."""
     for batch in batches:
@@ -99,6 +109,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> I
             last = min(max(last, first + 1), batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
+    return_memory()
 
 
 def _pieces(separator: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
