@@ -13,7 +13,8 @@ TRAINING_TEXTS labelled texts; scoring runs in Spark tasks without a shuffle.
 
 Defined cases: a null or empty text is one empty window and gets the score of
 having no words; texts of any length are read in full; without a toxic label
-to learn from, every score stays low.
+to learn from, every score stays low; repeated rows score alike; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from granary.llm.text_arrays import LOWER_CODE, PrefixHashes, mix, slices, text_
 from granary.sources.files import input_path
 
 TRAINING_TEXTS = 4_000
+TRAINING_BYTES = 1 << 16
+NOTHING_LEARNED = -4.0  # logit of every text without a label to learn from
 ROUNDS = 8
 WINDOW, STEP = 32, 24
 BATCH_BYTES = 1 << 20
@@ -218,6 +221,8 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Model:
     """Fit a model to texts and their labels (1 is toxic)."""
     words = Words(texts)
     model = _new_model(words, toxic)
+    if not len(toxic):
+        return {name: np.zeros_like(table) for name, table in model.items()} | {"shift": np.float32([NOTHING_LEARNED])}
     rng = np.random.default_rng(4)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.items()}
     steps = 0
@@ -290,14 +295,16 @@ def _score_batches(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def fit_to_labels(docs: DataFrame, labels: DataFrame) -> Model:
     """A model from ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text): all
-    labelled texts or, beyond TRAINING_TEXTS, as many drawn by hash."""
+    labelled texts or, beyond TRAINING_TEXTS, as many drawn by hash. Of these,
+    texts longer than TRAINING_BYTES aren't learned from."""
     drawn = (
         labels.where("toxic is not null and doc_id is not null")
         .select("doc_id", "toxic")
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
         .limit(TRAINING_TEXTS)
     )
-    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").orderBy("doc_id", "toxic", "text").toArrow()
+    short = docs.select("doc_id", "text").where(F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAINING_BYTES)
+    rows = short.join(F.broadcast(drawn), "doc_id").orderBy("doc_id", "toxic", "text").toArrow()
     return train(rows["text"].combine_chunks(), rows["toxic"].to_numpy().astype(np.int64))
 
 
