@@ -28,6 +28,7 @@ form one site; a page is read in full, however long.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
 from hashlib import blake2b
@@ -105,6 +106,7 @@ class PageReader(HTMLParser):
         self.doubtful: list[tuple[int, int]] = []  # first and last block, plus one
         self.recurring: list[tuple[int, int, bool]] = []  # the same, in articles, and whether it can go
         self.open = [_Element("", "", False, False, 0)]
+        self.open_tags: Counter = Counter()
         self.text: list[str] = []
         self.inside = 0
 
@@ -128,7 +130,7 @@ class PageReader(HTMLParser):
         if tag in BLOCKS:
             self._end_block()
         ends = _ENDS.get(tag, ())
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1, 0, -1) if any(map(self.open_tags.get, ends)) else ():
             if self.open[depth].tag in ends:
                 self._close(depth)
                 break
@@ -144,10 +146,11 @@ class PageReader(HTMLParser):
         if named or doubtful:
             self._end_block()
         self.open.append(_Element(tag, label, named, doubtful, len(self.blocks)))
+        self.open_tags[tag] += 1
         self.inside += tag in ARTICLE
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1, 0, -1) if self.open_tags[tag] else ():
             if self.open[depth].tag == tag:
                 self._close(depth)
                 break
@@ -165,6 +168,7 @@ class PageReader(HTMLParser):
             if element.tag in BLOCKS or element.named or element.doubtful:
                 self._end_block()
             self.open.pop()
+            self.open_tags[element.tag] -= 1
             self.open[-1].article |= element.article
             drop = element.named and (not element.article or element.tag in NO_TEXT)
             if element.tag in ARTICLE:
@@ -201,8 +205,14 @@ class PageReader(HTMLParser):
             elif (element.named or element.doubtful) and len(self.blocks) > element.blocks:
                 self.doubtful.append((element.blocks, len(self.blocks)))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A section that isn't HTML ends at the next ``>``, like a comment."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def read(self, html: str) -> PageReader:
         self.feed(html)
+        if self.rawdata.startswith(("<!", "<?")):  # never closed
+            self.rawdata = ""
         self.close()
         self._end_block()
         self._close(1)
