@@ -28,9 +28,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.llm.columns import unused_name
 from granary.llm.text_arrays import PrefixHashes, mix, slices, text_bytes
 from granary.sources.files import input_path
 from granary.sources.session import materialize
@@ -38,7 +40,7 @@ from granary.sources.session import materialize
 BATCH_BYTES = 1 << 20
 GRAM = 16
 SHARD_STRINGS = 1_000_000
-BROADCAST_TEXTS = 200_000
+BROADCAST_BYTES = 64 << 20
 
 RUNS = "text_key long, start int, strings int, rank long, next long, whole long"
 _PLACE = np.uint64(0xFFFFFFFF)
@@ -95,7 +97,8 @@ def _find_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 def _hash_strings(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of the strings of some runs, by shard. A string met twice in a
     batch is sent once, as known to repeat, and its places come back at once."""
-    for batch in slices(batches, "text", BATCH_BYTES):
+    partition = TaskContext.get().partitionId() << 32
+    for batch_number, batch in enumerate(slices(batches, "text", BATCH_BYTES)):
         data, offsets = text_bytes(batch.column(1))
         hashed = PrefixHashes(data)
         runs = np.array([(i, *run) for i, held in enumerate(batch.column(2).to_pylist()) for run in held], dtype=np.int64)
@@ -113,6 +116,8 @@ def _hash_strings(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -
         cuts = np.searchsorted(shard[sent], np.arange(shards + 1)).tolist()
         known = np.flatnonzero(twice & (is_open == 1))
         parts = [*(sent[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)), known]
+        # The keys of the texts travel once, with the first part.
+        carrier = next(number for number, part in enumerate(parts) if len(part))
         apart = -1 - int(values[0] % np.uint64(shards))  # any group of known strings will do
         for number, part in enumerate(parts):
             if len(part):
@@ -121,7 +126,8 @@ def _hash_strings(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -
                 yield pa.RecordBatch.from_pydict(
                     {
                         "shard": pa.array([number if number < shards else apart], pa.int64()),
-                        "keys": pa.array([keys], pa.list_(pa.int64())),
+                        "batch": pa.array([partition + batch_number], pa.int64()),
+                        "keys": pa.array([keys if number == carrier else []], pa.list_(pa.int64())),
                         "texts": [text[part].astype("<u4").tobytes()],
                         "places": [at[part].astype("<u4").tobytes()],
                         "states": [state.tobytes()],
@@ -130,33 +136,45 @@ def _hash_strings(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -
                 )
 
 
-STRINGS = "shard long, keys array<long>, texts binary, places binary, states binary, hashes binary"
+STRINGS = "shard long, batch long, keys array<long>, texts binary, places binary, states binary, hashes binary"
+
+
+ANSWERS = "batch long, keys array<long>, texts binary, places binary"
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Places of repeated strings of one shard, by text."""
-    keys, sizes = table["keys"].to_pylist(), [len(x) for x in table["states"].to_pylist()]
-    texts = np.frombuffer(b"".join(table["texts"].to_pylist()), dtype="<u4").astype(np.int64)
-    places = np.frombuffer(b"".join(table["places"].to_pylist()), dtype="<u4")
-    states = np.frombuffer(b"".join(table["states"].to_pylist()), dtype=np.uint8)
-    if table["shard"][0].as_py() < 0:
-        found = np.arange(len(states))
-    else:
+    """Of each batch that asked one shard, the places of repeated strings."""
+    states = [np.frombuffer(x, dtype=np.uint8) for x in table["states"].to_pylist()]
+    cuts = np.cumsum([0, *map(len, states)])
+    state = np.concatenate(states)
+    found = np.ones(len(state), dtype=bool)
+    if table["shard"][0].as_py() >= 0:
         hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), dtype=np.uint64)
         distinct, index, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         known = np.zeros(len(distinct), dtype=bool)
-        known[index[states == 0]] = True
-        found = np.flatnonzero((states == 2) & ((counts[index] > 1) | known[index]))
-    first = np.cumsum([0, *(len(k) for k in keys)])[:-1]
-    text = (texts + np.repeat(first, sizes))[found]
-    every_key = np.concatenate([np.array(k, dtype=np.int64) for k in keys])
-    order = np.lexsort((places[found], text))
-    text, found = text[order], found[order]
+        known[index[state == 0]] = True
+        found = (state == 2) & ((counts[index] > 1) | known[index])
+    picked = {
+        name: pa.array(
+            [np.frombuffer(x, "<u4")[found[a:b]].tobytes() for x, a, b in zip(table[name].to_pylist(), cuts[:-1], cuts[1:], strict=True)],
+            pa.binary(),
+        )
+        for name in ("texts", "places")
+    }
+    return pa.table({"batch": table["batch"], "keys": table["keys"], **picked})
+
+
+def _by_text(table: pa.Table) -> pa.Table:
+    """The answers of all shards to one batch, by text."""
+    keys = np.array(max(table["keys"].to_pylist(), key=len), dtype=np.int64)
+    text, places = (np.frombuffer(b"".join(table[n].to_pylist()), dtype="<u4") for n in ("texts", "places"))
+    order = np.lexsort((places, text))
+    text, places = text[order].astype(np.int64), places[order]
     cuts = np.append(np.flatnonzero(np.diff(text, prepend=-1)), len(text))
     return pa.table(
         {
-            "text_key": pa.array(every_key[text[cuts[:-1]]], pa.int64()),
-            "places": pa.array([places[found[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
+            "text_key": pa.array(keys[text[cuts[:-1]]], pa.int64()),
+            "places": pa.array([places[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
         }
     )
 
@@ -211,15 +229,19 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         ),
         "passage-compared",
     )
-    texts, strings = compared.agg(F.count(F.lit(1)), F.coalesce(F.sum("strings"), F.lit(0))).first()
+    strings, size = compared.agg(
+        F.coalesce(F.sum("strings"), F.lit(0)), F.coalesce(F.sum(48 * F.size("runs") + 40), F.lit(0))
+    ).first()
     some = compared.drop("strings")
-    hashed = keyed.join(F.broadcast(some) if texts <= BROADCAST_TEXTS else some, "text_key")
+    hashed = keyed.join(F.broadcast(some) if size <= BROADCAST_BYTES else some, "text_key")
     shards = strings // SHARD_STRINGS + 1
     singles = (
         hashed.select("text_key", "text", "runs")
         .mapInArrow(partial(_hash_strings, length, shards), STRINGS)
         .groupBy("shard")
-        .applyInArrow(_answer, "text_key long, places binary")
+        .applyInArrow(_answer, ANSWERS)
+        .groupBy("batch")
+        .applyInArrow(_by_text, "text_key long, places binary")
     )
     by_text = (
         repeated.groupBy("text_key")
@@ -231,8 +253,11 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
 def _with_spans(docs: DataFrame, length: int) -> DataFrame:
     spans = repeated_spans(docs, length)
-    small = spans.count() <= BROADCAST_TEXTS
-    return docs.withColumn("text_key", text_key()).join(F.broadcast(spans) if small else spans, "text_key", "left")
+    key, held = unused_name(docs, "text_key"), unused_name(docs, "spans")
+    spans = spans.select(F.col("text_key").alias(key), F.col("spans").alias(held))
+    size = spans.agg(F.coalesce(F.sum(8 * F.size(held) + 40), F.lit(0))).first()[0]
+    joined = docs.withColumn(key, text_key()).join(F.broadcast(spans) if size <= BROADCAST_BYTES else spans, key, "left")
+    return joined.select(*docs.columns, held)
 
 
 def _keep(text: bytes, spans: list[int] | None) -> bytes:
@@ -268,7 +293,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [
             x if x is None or not spans else _keep(x.encode(), spans).decode(errors="ignore")
-            for x, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True)
+            for x, spans in zip(batch["text"].to_pylist(), batch.columns[-1].to_pylist(), strict=True)
         ]
         columns = [pa.array(texts, c.type) if n == "text" else c for n, c in zip(batch.schema.names, batch.columns, strict=True)]
         yield pa.RecordBatch.from_arrays(columns[:-1], batch.schema.names[:-1])
@@ -277,5 +302,4 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """``docs`` with repeated strings cut out of ``text``. A character that a
     cut leaves incomplete is dropped. Other columns stay as they are."""
-    cut = _with_spans(docs, length).select(*docs.columns, "spans")
-    return cut.mapInArrow(_cut, docs.schema)
+    return _with_spans(docs, length).mapInArrow(_cut, docs.schema)

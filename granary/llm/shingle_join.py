@@ -40,6 +40,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.llm.columns import unused_name
 from granary.llm.text_arrays import mix, slices, text_bytes, word_hashes
 from granary.operators.aggregates import top_k_per_group
 from granary.operators.similarity import connected_components
@@ -413,11 +414,12 @@ def without_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int =
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     first = rows.where("n_shingles > 0").groupBy("label").agg(F.min(order).alias("first"))
     kept = materialize(first.select("first.row_key"), "near-duplicates")
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    found = keyed.join(_small(kept), F.col("_key") == kept["row_key"], "left_semi")
+    key = unused_name(docs, "key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    found = keyed.join(_small(kept), F.col(key) == kept["row_key"], "left_semi")
     # Rows repeated as they are share a key; one of them stays.
     again = rows.groupBy("row_key").count().where("count > 1 and row_key is not null").select("row_key")
-    repeated = found.join(again, F.col("_key") == again["row_key"], "left_semi").dropDuplicates(["_key"])
-    once = found.join(again, F.col("_key") == again["row_key"], "left_anti")
+    repeated = found.join(again, F.col(key) == again["row_key"], "left_semi").dropDuplicates([key])
+    once = found.join(again, F.col(key) == again["row_key"], "left_anti")
     wordless = docs.where(F.coalesce(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(True)))
-    return once.unionByName(repeated).drop("_key").unionByName(wordless)
+    return once.unionByName(repeated).drop(key).unionByName(wordless)

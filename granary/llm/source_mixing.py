@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from granary.llm.columns import unused_name
 from granary.sources.files import input_path
 from granary.sources.session import materialize
 
@@ -83,17 +84,19 @@ def mix_sources(
     weights: tuple[int, ...] = WEIGHTS,
     max_repeats: int = 3,
     seed: int = 17,
+    row_id: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """``(documents, schedule)`` of the mix of ``docs`` (doc_id, text, source).
 
     ``documents`` has a row per input row: row_id, doc_id, size, source_size,
     target. ``schedule`` has a row per copy that the mix takes: row_id, copy,
     finish (virtual time), taken (words; the copy that meets its source's
-    target is cut there) and position (words of the mix before it).
+    target is cut there) and position (words of the mix before it). ``row_id``
+    names a column that numbers the rows, if ``docs`` has one.
     """
     sizes = materialize(
         docs.select(
-            F.monotonically_increasing_id().alias("row_id"),
+            (F.col(row_id) if row_id else F.monotonically_increasing_id()).alias("row_id"),
             "doc_id",
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -145,17 +148,18 @@ def words_taken_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: ``docs`` with a row per copy taken, cut where the mix
     cuts it. Other columns are kept; ``n_chars`` follows the text."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    _, schedule = mix_sources(docs)
+    row, size, taken = (unused_name(docs, name) for name in ("row", "size", "taken"))
+    # Stored, so that numbers and texts stay together if a task runs again.
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "mix-documents")
+    _, schedule = mix_sources(numbered, row_id=row)
     # Split off the rest of a text after the words taken; leading space makes an empty first part.
     leading = F.col("text").rlike(r"^[\x20\x09-\x0D]").cast("int")
-    rest = F.element_at(F.split("text", r"[\x20\x09-\x0D]+", (F.col("_taken") + leading + 1).cast("int")), -1)
+    rest = F.element_at(F.split("text", r"[\x20\x09-\x0D]+", (F.col(taken) + leading + 1).cast("int")), -1)
     first_words = F.substring("text", F.lit(1), F.length("text") - F.length(rest))
-    whole = F.col("_taken") >= F.col("_size")
     return (
-        numbered.withColumn("_size", F.regexp_count("text", F.lit(WORD)).cast("long"))
-        .join(schedule.select(F.col("row_id").alias("_row"), F.col("taken").alias("_taken")), "_row")
-        .withColumn("text", F.when(whole, F.col("text")).otherwise(first_words))
+        numbered.withColumn(size, F.regexp_count("text", F.lit(WORD)).cast("long"))
+        .join(schedule.select(F.col("row_id").alias(row), F.col("taken").alias(taken)), row)
+        .withColumn("text", F.when(F.col(taken) >= F.col(size), F.col("text")).otherwise(first_words))
         .withColumn("n_chars", F.length("text").cast("long"))
         .select(*docs.columns)
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so", "ti", "va") for b in ("d", "l", "n", "r", "s", "t", "x", "z")]
 
@@ -17,7 +18,7 @@ def text_of(seed: int, words: int) -> str:
 @pytest.fixture(scope="session")
 def documents(spark):
     """Documents with near copies, exact copies, shared passages and odd rows;
-    columns as a corpus has them, and one that clashes with working names."""
+    columns as a corpus has them, and others that clash with working names."""
     rng = random.Random(5)
     texts: list[str | None] = [text_of(i, rng.randint(20, 120)) for i in range(60)]
     for i in range(40):
@@ -29,7 +30,9 @@ def documents(spark):
     texts += [texts[3]] * 5 + [None, "", " \n\t", "one", "One", "two words", "é ü 漢字 é ü 漢字", "x" * 5000, "a b " * 6000]
     rows = [(i, t, ("web", "books", None)[i % 3], len(t or ""), i) for i, t in enumerate(texts)]
     rows += [(None, texts[0], "web", 0, 1), (None, texts[1] + " end", "web", 0, 1), rows[2], rows[2]]
-    return spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long, block int").repartition(5)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long, block int")
+    clashing = {name: F.lit(name) for name in ("text_key", "spans", "row_key", "key", "_key", "row", "_row", "size", "taken", "label")}
+    return docs.withColumns(clashing).repartition(5)
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -113,3 +114,16 @@ def test_search_finds_most_neighbours(spark):
         assert all(np.isclose(s, scores[i]) for i, s in found[q]) and len(found[q]) == 10
     assert met >= 0.9 * 600
     assert set(found) == set(range(0, 6000, 100))
+
+
+def test_malformed_pages_are_read(spark):
+    # Made-up pages with broken markup around the same sentence.
+    text = "A sentence that is long enough to count as running text on any page."
+    pages = [
+        f"<body><p>{text}</p><![foo[bar]]>", f"<body><p>{text}</p><!-- never closed <p>gone", f"<body><p>{text}</p><![if never closed",
+        f"<body><![CDATA[x]]><p>{text}</p><?php echo", "<b>" * 20_000 + "</i>" * 20_000 + f"<p>{text}</p>",
+    ]
+    table = spark.createDataFrame([(i, f"http://h{i}.example/", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    began = time.monotonic()
+    assert {r.text for r in site_templates.extract_main_text(table).collect()} == {text}
+    assert time.monotonic() - began < 60

@@ -46,12 +46,36 @@ def test_repeated_strings_go(documents, rows, tmp_path):
     assert repeated_passages.remove_repeats(documents.where("false"), length).count() == 0
 
 
+def test_removed_bytes_are_reported(spark, tmp_path):
+    rng = np.random.default_rng(8)
+
+    def words(count: int) -> str:
+        return " ".join(f"w{k}é" for k in rng.integers(0, 500, count))
+
+    shared, other = words(150), words(100)
+    texts = [f"{words(9)} {shared} {words(9)}" for _ in range(9)] + [f"{other} {words(3)} {other}", shared, words(400), "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    encoded = [(i, (t or "").encode()) for i, t in enumerate(texts)]
+    seen = Counter(t[k : k + 400] for _, t in encoded for k in range(len(t) - 399))
+    expected = set()
+    for i, text in encoded:
+        gone = np.zeros(len(text) + 1, dtype=bool)
+        for k in range(len(text) - 399):
+            if seen[text[k : k + 400]] > 1:
+                gone[k : k + 400] = True
+        kept = hashlib.sha256(np.frombuffer(text, np.uint8)[~gone[:-1]].tobytes()).hexdigest()
+        runs = int((gone[:-1] & ~gone[1:]).sum())
+        expected.add((i, len(text), int(gone.sum()), runs, kept))
+    assert {tuple(r) for r in repeated_passages.documents_without_repeats(spark, str(tmp_path)).collect()} == expected
+
+
 def test_packing_keeps_every_token_once(documents, rows):
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    odd = [(800, "a <|endoftext|> b<|endoftext|>", None), (801, "<|endoftext|><|endof text|>", None)]
+    documents, rows = documents.select("doc_id", "text", "source").union(documents.sparkSession.createDataFrame(odd, "a long, b string, c string")), rows + odd
     expected = Counter(tuple(tokenizer.encode(t or "", add_special_tokens=False).ids + [1]) for _, t, _ in rows)
     pieces = sequence_packing.pack_documents(documents.coalesce(1), os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
     sequences = defaultdict(list)
@@ -126,6 +150,30 @@ def test_language_model_beats_unigrams(spark, documents):
     assert class_language_model.score_with_classes(docs.where("false")).count() == 0
 
 
+def test_unigram_scores_equal_counting(spark, documents, rows, monkeypatch):
+    monkeypatch.setattr(class_language_model, "SHARD_WORDS", 40)  # many shards
+    monkeypatch.setattr(class_language_model, "BLOCK_BYTES", 4_000)
+    held = F.coalesce(F.col("doc_id") % 3 == 1, F.lit(False))
+    scored = class_language_model.score_with_classes(documents.withColumn("held_out", held)).collect()
+    texts = [(i, [*re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None]) for i, t, _ in rows]
+    seen = Counter(w for i, words in texts if i is None or i % 3 != 1 for w in words)
+    total, kinds = sum(seen.values()), len(seen)
+    expected = Counter(
+        (i, len(words), sum(w in seen for w in words), total,
+         round(sum(math.log10((seen[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in words), 4))
+        for i, words in texts
+    )
+    assert Counter((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in scored) == expected
+
+
+def test_toxicity_without_labels(spark, documents):
+    labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic long")
+    for some in (labels, labels.where("false")):
+        model = toxicity.fit_to_labels(documents, some)
+        assert toxicity.score_texts(documents, model).where("score < 0.1").count() == documents.count()
+    assert toxicity.score_texts(documents.where("false"), model).isEmpty()
+
+
 def test_toxic_texts_are_found(spark):
     # Insults here are invented words.
     rng = np.random.default_rng(1)
