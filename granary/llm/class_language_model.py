@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm.text_arrays import slices, text_bytes, word_hashes
+from granary.llm.text_arrays import limit_batches, slices, text_bytes, word_hashes
 from granary.sources.files import input_path
 from granary.sources.session import materialize
 
@@ -324,6 +324,7 @@ def score_with_classes(docs: DataFrame) -> DataFrame:
     training), ``train_tokens``, ``base_score`` (smoothed unigrams) and
     ``score``, both log10 probabilities of the text and its end."""
     spark = docs.sparkSession
+    limit_batches(spark)
     blocks = materialize(docs.select("doc_id", "text", "held_out").mapInArrow(_to_blocks, BLOCKS), "lm-blocks")
     frequent = (
         blocks.select("words", "counts")

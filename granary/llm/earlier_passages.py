@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm.text_arrays import BYTE_CODE, PrefixHashes, mix, slices, text_bytes, word_hashes
+from granary.llm.text_arrays import BYTE_CODE, PrefixHashes, limit_batches, mix, slices, text_bytes, word_hashes
 from granary.sources.files import input_path
 from granary.sources.session import materialize
 
@@ -206,6 +206,7 @@ def _by_size(df: DataFrame, size: int) -> DataFrame:
 def earlier_spans(docs: DataFrame, length: int = 50) -> tuple[DataFrame, int]:
     """``(spans, size)``: for each text that loses words, by ``doc`` and
     ``text_key``, the starts and ends of the lost runs; and their size in bytes."""
+    limit_batches(docs.sparkSession)
     keyed = _keyed(docs).drop("doc_id")
     long_enough = keyed.where(F.octet_length("text") >= 2 * length - 1)
     stretches = materialize(long_enough.mapInArrow(partial(_find_stretches, length), STRETCHES), "passage-stretches")

@@ -33,13 +33,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm.columns import unused_name
-from granary.llm.text_arrays import PrefixHashes, mix, slices, text_bytes
+from granary.llm.text_arrays import PrefixHashes, limit_batches, mix, slices, text_bytes
 from granary.sources.files import input_path
 from granary.sources.session import materialize
 
 BATCH_BYTES = 1 << 20
 GRAM = 16
-SHARD_STRINGS = 1_000_000
+SHARD_STRINGS = 500_000
 BROADCAST_BYTES = 64 << 20
 
 RUNS = "text_key long, start int, strings int, rank long, next long, whole long"
@@ -198,6 +198,7 @@ def _join_spans(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """``text_key, spans`` of each text with repeats: starts and ends, in bytes,
     of what to remove. ``docs`` has column text."""
+    limit_batches(docs.sparkSession)
     keyed = docs.select(text_key().alias("text_key"), "text")
     runs = keyed.where(F.octet_length("text") >= length).mapInArrow(partial(_find_runs, length), RUNS)
     # Both ranks as one: equal pairs have equal strings of twice the length.

@@ -24,6 +24,7 @@ import os
 import re
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import tiktoken
@@ -31,6 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.llm.text_arrays import limit_batches
 from granary.sources.files import input_path
 
 TIERS = (2048, 1024, 512, 256)
@@ -202,8 +204,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, tiers: tuple[int, ...] = TI
     ids (little-endian 32-bit), doc_tokens, sequence_id, offset in the
     sequence, window (tokens in the sequence) and step_group.
     """
-    from functools import partial
-
+    limit_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(partial(_pack_partition, ranks_file, tiers), PIECES)
 
 

@@ -41,15 +41,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm.columns import unused_name
-from granary.llm.text_arrays import mix, slices, text_bytes, word_hashes
+from granary.llm.text_arrays import limit_batches, mix, slices, text_bytes, word_hashes
 from granary.operators.aggregates import top_k_per_group
 from granary.operators.similarity import connected_components
 from granary.sources.files import input_path
 from granary.sources.session import materialize
 
 BATCH_BYTES = 4 << 20
-KEY_BATCH_BYTES = 4 << 20
-SHARD_SHINGLES = 4_000_000
+KEY_BATCH_BYTES = 2 << 20
+SHARD_SHINGLES = 1_000_000
 BLOCK_SHINGLES = 1_000_000
 PIVOTS = 4
 FULL_SHARE = 32
@@ -379,6 +379,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _labelled(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """``doc_id, row_key, n_shingles, label`` for each row of ``docs``; rows of
     one group, and all rows without words, share a label."""
+    limit_batches(docs.sparkSession)
     described = materialize(
         _keyed(docs).mapInArrow(
             partial(_describe, words_each),

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 PIECE_BYTES = 1 << 20
 
@@ -88,6 +89,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def limit_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Let texts reach Python a few MB at a time; by default a batch may hold
+    ten thousand rows. A limit that the session has set itself stays."""
+    if "spark.sql.execution.arrow.maxBytesPerBatch" not in spark.conf.getAll:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def return_memory() -> None:
     """Hand freed memory back to the system. Python workers outlive their tasks,
     and what one job leaves allocated would add to the next one's."""

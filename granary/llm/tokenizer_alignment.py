@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from granary.llm.text_arrays import slices
+from granary.llm.text_arrays import limit_batches, slices
 from granary.sources.files import input_path
 from granary.sources.session import materialize
 
@@ -277,6 +277,7 @@ def align_tokenizers(docs: DataFrame, bpe_file: str, pieces_file: str) -> DataFr
     ``a1,a2|b1;a3|b2,b3``.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     align = partial(_align_partition, bpe_file, pieces_file, _arrow_schema(spark, BLOCKS))
     blocks = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, BLOCKS), "alignment-blocks")
     held = blocks.select(F.explode(F.arrays_zip("pairs", "documents")).alias("held"))

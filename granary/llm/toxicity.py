@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm.text_arrays import LOWER_CODE, PrefixHashes, mix, slices, text_bytes, word_hashes, word_spans
+from granary.llm.text_arrays import LOWER_CODE, PrefixHashes, limit_batches, mix, slices, text_bytes, word_hashes, word_spans
 from granary.sources.files import input_path
 
 TRAINING_TEXTS = 4_000
@@ -297,6 +297,7 @@ def fit_to_labels(docs: DataFrame, labels: DataFrame) -> Model:
     """A model from ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text): all
     labelled texts or, beyond TRAINING_TEXTS, as many drawn by hash. Of these,
     texts longer than TRAINING_BYTES aren't learned from."""
+    limit_batches(docs.sparkSession)
     drawn = (
         labels.where("toxic is not null and doc_id is not null")
         .select("doc_id", "toxic")
