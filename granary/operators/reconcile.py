@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from granary.functions.exact import exact_sum_decimal
+from granary.functions.exact import exact_sum_parts, same_sum, sum_of_parts
 
 
 def reconcile_count(source: DataFrame, target: DataFrame, col: str) -> DataFrame:
@@ -116,21 +116,22 @@ def reconcile_columns(
 def reconcile_totals(
     source: DataFrame, target: DataFrame, measures: Sequence[str], scale: int = 6
 ) -> DataFrame:
-    """Exact totals of each measure on both sides, compared as decimals.
+    """Exact totals of each measure on both sides, compared before they are
+    rounded to double.
 
     Totals are null when a side has no rows; two nulls count as equal.
     """
     def totals(df: DataFrame, side: str) -> DataFrame:
-        sums = df.agg(*[exact_sum_decimal(m, scale).alias(m) for m in measures])
+        sums = df.agg(*[exact_sum_parts(m, scale).alias(m) for m in measures])
         stack = ", ".join(f"'{m}', `{m}`" for m in measures)
         return sums.selectExpr(f"stack({len(measures)}, {stack}) AS (measure, {side})")
 
     joined = totals(source, "_s").join(totals(target, "_t"), "measure")
     return joined.select(
         "measure",
-        F.col("_s").cast("double").alias("source_total"),
-        F.col("_t").cast("double").alias("target_total"),
-        F.col("_s").eqNullSafe(F.col("_t")).alias("passed"),
+        sum_of_parts("_s").alias("source_total"),
+        sum_of_parts("_t").alias("target_total"),
+        same_sum("_s", "_t").alias("passed"),
     )
 
 

@@ -95,14 +95,12 @@ def test_clusters_are_nearest_centres(spark, small_dir):
 
 def test_forecast_beats_mean_on_held_out_year(spark, medium_dir):
     rows = staging_rows_from_tables(spark, medium_dir)
-    history = forecast.yearly_history(rows)
-    last_year = history.agg(F.max("year")).first()[0]
-    train = forecast.with_lags(history.where(F.col("year") < last_year))
-    test = forecast.with_lags(history).where(F.col("year") == last_year)
-    model = forecast.fit_model(train)
-    pred = forecast.predict(model, test).select("production", "prediction", "lag1").collect()
+    known = forecast.with_features(forecast.yearly_history(rows)).where("last is not null")
+    last_year = known.agg(F.max("year")).first()[0]
+    models = forecast.fit_by_year(known, [last_year])
+    pred = forecast.predict(known.where(F.col("year") == last_year), models).select("production", "forecast").collect()
     assert pred
-    err_model = sum(abs(math.log1p(r.prediction) - math.log1p(r.production)) for r in pred) / len(pred)
+    err_model = sum(abs(math.log1p(r.forecast) - math.log1p(r.production)) for r in pred) / len(pred)
     mean = sum(math.log1p(r.production) for r in pred) / len(pred)
     err_mean = sum(abs(mean - math.log1p(r.production)) for r in pred) / len(pred)
     assert err_model < err_mean
