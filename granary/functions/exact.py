@@ -48,6 +48,12 @@ def exact_sum_parts(col: str | Column, scale: int = FINE_SCALE) -> Column:
     )
 
 
+def merge_parts(parts: str | Column) -> Column:
+    """An aggregate that adds up sums held by :func:`exact_sum_parts`."""
+    p = F.col(parts) if isinstance(parts, str) else parts
+    return F.struct(*[F.sum(p[n]).alias(n) for n in ("beyond", "whole", "after_point")])
+
+
 def sum_of_parts(parts: str | Column) -> Column:
     """The total that ``parts`` hold, rounded once to double; null over no rows."""
     p = F.col(parts) if isinstance(parts, str) else parts

@@ -28,7 +28,7 @@ from granary.plans.staging import (
     staging_rows_from_tables,
 )
 from granary.sources.schemas import MEASURES
-from granary.sources.tables import TablePublisher, latest_snapshot, store_table
+from granary.sources.tables import Snapshot, TablePublisher, latest_snapshot, store_table
 
 
 @dataclass(frozen=True)
@@ -202,7 +202,11 @@ def stage_star(publisher: TablePublisher, staging: DataFrame, as_of: str | dt.da
 def stored_star(spark: SparkSession, database: str) -> StarTables:
     """The tables of a finished load, for checks and reports on what is stored.
     All come from the same publication."""
-    snapshot = latest_snapshot(spark, database)
+    return star_of(spark, latest_snapshot(spark, database))
+
+
+def star_of(spark: SparkSession, snapshot: Snapshot) -> StarTables:
+    """The staging, dimensions and fact of one publication."""
     dims = {d.name: snapshot.table(spark, d.name) for d in CROP_STAR.dimensions}
     return StarTables(snapshot.table(spark, "staging_agriculture"), dims, snapshot.table(spark, CROP_STAR.name))
 

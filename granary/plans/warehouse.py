@@ -105,7 +105,7 @@ def load_warehouse(
     dims = {name: stage(name, dim) for name, dim in built.items()}
     stage("fact_agriculture", build_fact(staging, dims))
     last = landed.agg(F.max(F.unix_micros("received_at"))).first()[0]
-    pub.publish(NOTHING_LOADED if last is None else last)
+    pub.publish(NOTHING_LOADED if last is None else last, whole=True)
     return table_counts(spark, database)
 
 

@@ -54,7 +54,7 @@ def predict_yields(staging: DataFrame, held_out: str = f"year % {HELD_OUT_EVERY}
     rows = staging.withColumns(
         {"unseen": F.expr(held_out), "target": F.when(~F.expr(held_out), target), "log_area": area,
          "rain": F.least(F.greatest("annual_rainfall", F.lit(0.0)), F.lit(1e5)) / 1000}
-    )
+    )
     known = rows.where("not unseen").select("crop").distinct()
     encoded = encode_categories(rows.join(small_side(known), "crop", "left_semi"))
     features = VectorAssembler(inputCols=[*LEVELS, "log_area", "rain"], outputCol="features").transform(encoded)

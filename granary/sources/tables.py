@@ -151,12 +151,13 @@ class TablePublisher:
         self.staged[name] = ([*earlier, path], df.schema.json())
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def publish(self, watermark: int | None = None) -> None:
-        """Make the staged tables, and ``watermark`` if given, the present ones."""
+    def publish(self, watermark: int | None = None, whole: bool = False) -> None:
+        """Make the staged tables, and ``watermark`` if given, the present ones.
+        Other tables stay as they were, unless the staged ones are the ``whole``."""
         watermark = self.before.watermark if watermark is None else watermark
         rows = [
             (self.before.version + 1, self.run_id, watermark, name, paths, schema)
-            for name, (paths, schema) in {**self.before.tables, **self.staged}.items()
+            for name, (paths, schema) in {**({} if whole else self.before.tables), **self.staged}.items()
         ]
         self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").json(f"{self.root}/_manifests")
         for name, (paths, _) in self.staged.items():
