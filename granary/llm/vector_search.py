@@ -3,7 +3,7 @@
 Vectors are cut into two halves, and each half is quantised on its own: a pair
 of centroids names a cell, so few centroids give many cells. For a query, cells
 are visited in order of the summed inner products of its halves with their
-centroids; a heap yields the pairs one by one until the cells hold a stated
+centroids; a heap yields the pairs one by one until the cells hold a certain
 share of all vectors. Vectors of visited cells are ranked by the exact inner
 product in double precision.
 
@@ -11,20 +11,23 @@ Equal vectors are one entry that keeps its smallest ids, as many as a result
 can show, so a vector repeated any number of times costs no more than another.
 Spark groups the cells of each first-half centroid with the queries that visit
 any of them. Large groups are cut into parts of bounded size, and so are their
-queries. Vectors without clusters need a large visited share for a high recall;
-the default finds over nine tenths of the true neighbours even there.
+queries.
 
 Centroids are fitted on at most SAMPLE_VECTORS vectors; all vectors are indexed.
+The visited share is the smallest that finds the wanted part of the true
+neighbours within that sample, measured with MEASURED_QUERIES of its vectors.
+Clustered vectors need a small share, vectors without clusters a large one.
 
 Defined cases: a vector that is null, all zero, or holds null, NaN or infinite
 components takes no part, as a query or as a result; neither does one with
 another number of components than most. Fewer candidates than asked for are all
-returned. Ties go to the smaller id.
+returned. Ties go to the smaller id. Repeated rows count once.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -38,7 +41,8 @@ from granary.sources.session import materialize
 
 SAMPLE_VECTORS = 20_000
 CENTROIDS = 64
-VISITED_SHARE = 0.45
+MEASURED_QUERIES = 300
+RECALL = 0.95
 LEAST_VISITED = 2_000
 PART_VECTORS = 10_000
 PART_QUERIES = 2_000
@@ -91,6 +95,23 @@ def visited_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, want
     return out
 
 
+def share_to_visit(points: np.ndarray, books: tuple[np.ndarray, np.ndarray], k: int, recall: float) -> float:
+    """The share of all vectors that a query has to visit so that ``recall`` of
+    its ``k`` nearest are among them, measured within ``points``."""
+    k = min(k, len(points) - 1)
+    if k < 1:
+        return 1.0
+    asked, cut = points[:MEASURED_QUERIES], points.shape[1] // 2
+    exact = asked @ points.T
+    np.fill_diagonal(exact, -np.inf)
+    true = np.argpartition(-exact, k - 1, axis=1)[:, :k]
+    # Cells are visited by this sum, so it also orders the vectors in them.
+    reached = (asked[:, :cut] @ books[0].T)[:, _nearest(points[:, :cut], books[0])]
+    reached += (asked[:, cut:] @ books[1].T)[:, _nearest(points[:, cut:], books[1])]
+    before = [len(points) - np.searchsorted(np.sort(row), row[near]) for row, near in zip(reached, true, strict=True)]
+    return float(np.quantile(np.concatenate(before), recall, method="higher")) / len(points)
+
+
 def _assign(dims: int, books: tuple[np.ndarray, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         points = _matrix(batch["embedding"], dims)
@@ -157,10 +178,10 @@ def _rank(dims: int, k: int, queries: pa.Table, vectors: pa.Table) -> pa.Table:
     return pa.table(joined)
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, visited_share: float = VISITED_SHARE) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = RECALL) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest found of ``vectors``
     (vec_id, embedding) for each of ``queries`` (the same columns), without the
-    query's own id."""
+    query's own id. About ``recall`` of the true neighbours are found, or more."""
     columns = "query_id long, vec_id long, score double"
 
     def sound(df: DataFrame) -> DataFrame:
@@ -181,10 +202,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, visited
         sound(vectors)
         .where(same)
         .withColumn("salt", F.pmod(F.xxhash64("vec_id"), F.lit(64)))
-        .withColumn("n", F.row_number().over(part))
+        .withColumn("n", F.dense_rank().over(part))
         .where(F.col("n") <= k + 1)
         .groupBy("embedding")
-        .agg(F.slice(F.array_sort(F.collect_list("vec_id")), 1, k + 1).alias("ids"))
+        .agg(F.slice(F.array_sort(F.collect_set("vec_id")), 1, k + 1).alias("ids"))
     )
     entries = materialize(entries, "vector-entries")
     count = entries.count()
@@ -198,7 +219,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, visited
     sizes = np.zeros((len(books[0]), len(books[1])), dtype=np.int64)
     for row in index.groupBy("first", "second").count().collect():
         sizes[row["first"], row["second"]] = row["count"]
-    wanted = max(LEAST_VISITED, int(visited_share * count))
+    wanted = max(LEAST_VISITED, math.ceil(share_to_visit(points, books, k, recall) * count))
     asked = sound(queries).where(same).withColumnRenamed("vec_id", "query_id").select("query_id", "embedding")
     query_parts = asked.count() // PART_QUERIES + 1
     parts = F.element_at(F.array(*[F.lit(int(n) // PART_VECTORS + 1) for n in sizes.sum(1)]), F.col("first") + 1)
@@ -220,8 +241,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, visited
     keys = ["first", "part", "query_part"]
     found = routed.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(rank, columns)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    # Partitioned by query first, so that repeated rows merge without another shuffle.
+    distinct = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return (
-        found.withColumn("rank", F.row_number().over(best))
+        distinct.withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )

@@ -127,3 +127,23 @@ def test_malformed_pages_are_read(spark):
     began = time.monotonic()
     assert {r.text for r in site_templates.extract_main_text(table).collect()} == {text}
     assert time.monotonic() - began < 60
+
+
+def test_clustered_vectors_need_few_visits_and_repeated_rows_count_once(spark):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(100, 16))[rng.integers(0, 100, 6000)] + 0.2 * rng.normal(size=(6000, 16))
+    books = (vector_search.fit_centroids(points[:, :8], 64), vector_search.fit_centroids(points[:, 8:], 64))
+    assert vector_search.share_to_visit(points, books, 10, 0.95) < 0.15
+    assert vector_search.share_to_visit(points[:1], books, 10, 0.95) == 1.0
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    vectors = spark.createDataFrame([*rows, *rows[:50] * 30], "vec_id long, embedding array<double>")
+    found = {}
+    for r in vector_search.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    right = 0
+    for query, near in found.items():
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        assert len(near) == len(set(near)) == 10
+        right += len(set(near) & set(np.argsort(-scores)[:10].tolist()))
+    assert len(found) == 60 and right >= 0.9 * 600
