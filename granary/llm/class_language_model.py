@@ -86,7 +86,7 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())),
                  ("ends", pa.list_(pa.int64())), ("tokens", pa.binary()), ("words", pa.binary()), ("counts", pa.binary())]
             ),
-        )
+        )
 
 
 BLOCKS = (

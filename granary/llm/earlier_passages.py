@@ -166,7 +166,7 @@ def _digest_windows(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
                  hashlib.blake2b(words.between(x["start"] + k, x["start"] + k + length), digest_size=16).digest())
                 for x in asked
                 for k in range(x["windows"])
-            ]
+            ]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, ["minimiser", "content", "doc", "place", "digest"])
 
@@ -220,7 +220,7 @@ def earlier_spans(docs: DataFrame, length: int = 50) -> tuple[DataFrame, int]:
         .where("first < last")
         .drop("last"),
         "passage-shared",
-    )
+    )
     kept = materialize(stretches.join(shared, "minimiser"), "passage-candidates")
     alone = kept.where("not mixed and doc > first").withColumn("earlier", F.lit(None).cast("array<int>"))
     distinct = materialize(
@@ -231,7 +231,7 @@ def earlier_spans(docs: DataFrame, length: int = 50) -> tuple[DataFrame, int]:
             F.max("stretches").alias("stretches"),
         ),
         "passage-distinct",
-    )
+    )
     answers = materialize(_compare_stretches(keyed, distinct, length), "passage-answers")
     repeated = materialize(
         distinct.join(answers, ["minimiser", "content"], "left")

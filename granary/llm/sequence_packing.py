@@ -169,7 +169,7 @@ def _pack_partition(ranks_file: str, tiers: tuple[int, ...], batches: Iterator[p
                 row = (
                     doc_id, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4,
                     partition + sequences, offset, window, partition + groups + group,
-                )
+                )
                 for name, value in zip(schema.names, row, strict=True):
                     out[name].append(value)
                 offset += length
@@ -220,4 +220,4 @@ def piece_digest(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     return pack_documents(docs, ranks_file).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset", "window", "step_group",
-    )
+    )

@@ -330,7 +330,7 @@ def _find_links(docs: DataFrame, described: DataFrame, words_each: int, percent:
     small = members.where("blocks = 1").select(
         F.pmod(F.xxhash64("place"), F.lit(bins)).alias("place_bin"), F.lit(0).alias("block"),
         "set_id", "place", "hashes", F.lit(False).alias("pivot"), F.lit(True).alias("searching"),
-    )
+    )
     large = members.where("blocks > 1")
     if not large.take(1):
         return small.groupBy("place_bin", "block").applyInArrow(search, "a long, b long")
@@ -345,7 +345,7 @@ def _find_links(docs: DataFrame, described: DataFrame, words_each: int, percent:
         return df.select(
             F.col("place").alias("place_bin"), "block", "set_id", "place", "hashes",
             F.lit(pivot).alias("pivot"), F.lit(searching).alias("searching"), *more,
-        )
+        )
 
     others = large.join(pivots.select("set_id"), "set_id", "left_anti")
     first = rows(spread, True, True).unionByName(rows(others, False, True)).unionByName(small)

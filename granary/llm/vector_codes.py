@@ -129,7 +129,7 @@ def _block(schema, ids, labels, points, code, distance, codebooks, moved) -> pa.
     row = {
         "vec_id": ids, "label": labels, "points": _smallest_type(points).tobytes(), "codes": code.astype("<u2").tobytes(),
         "distances": _smallest_type(distance).tobytes(), "sums": _sums(points, code, codebooks.shape[1]),
-    }
+    }
     lists = {
         n: pa.ListArray.from_arrays(pa.array([0, len(row[n])], pa.int32()), row[n], type=schema.field(n).type)
         for n in ("vec_id", "label")

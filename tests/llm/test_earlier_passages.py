@@ -41,7 +41,7 @@ def test_earlier_windows_go(spark, documents, rows, monkeypatch, most, size):
     extra = [
         (500, passage), (501, passage.upper()), (502, passage.replace(" ", "\n\t ")), (503, f"{text_of(8, 9)} {passage} {text_of(9, 9)}"),
         (504, f"{text_of(10, 60)} {text_of(10, 60)}"), (505, passage.replace(" ", " ", 3)), (505, text_of(11, 60)), (506, text_of(11, 61)),
-    ]
+    ]
     listed = [(i, t) for i, t, _ in rows] + extra
     table = spark.createDataFrame([(i, t, 1, "x") for i, t in listed], "doc_id long, text string, doc int, spans string").repartition(4)
     for length in (20, 50):

@@ -90,7 +90,7 @@ def test_longest_rule_decides(spark):
         "http://a.com/en/x": ("a.com/en/", "block"), "https://WWW.a.com/en/": ("www.a.com/en/", "allow"),
         "http://b.a.com/en/?q=/fr/": ("a.com/en/", "block"), "http://xa.com/en/": ("com/", "allow"), "http://c.net/es/1": ("net/es/", "block"),
         "http://c.net/ES/1": (None, "allow"), "http://a.com": (None, "allow"), "a.com/en/": (None, "allow"), None: (None, "allow"), "": (None, "allow"),
-    }
+    }
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     judged = url_rules.judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string"))
     got = {r.page_id: (r.rule, r.verdict) for r in judged.collect()}
@@ -122,7 +122,7 @@ def test_malformed_pages_are_read(spark):
     pages = [
         f"<body><p>{text}</p><![foo[bar]]>", f"<body><p>{text}</p><!-- never closed <p>gone", f"<body><p>{text}</p><![if never closed",
         f"<body><![CDATA[x]]><p>{text}</p><?php echo", "<b>" * 20_000 + "</i>" * 20_000 + f"<p>{text}</p>",
-    ]
+    ]
     table = spark.createDataFrame([(i, f"http://h{i}.example/", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
     began = time.monotonic()
     assert {r.text for r in site_templates.extract_main_text(table).collect()} == {text}

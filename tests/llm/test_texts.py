@@ -162,7 +162,7 @@ def test_unigram_scores_equal_counting(spark, documents, rows, monkeypatch):
         (i, len(words), sum(w in seen for w in words), total,
          round(sum(math.log10((seen[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in words), 4))
         for i, words in texts
-    )
+    )
     assert Counter((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in scored) == expected
 
 

@@ -56,7 +56,7 @@ def _plain_alignment(texts: list[str | None]) -> list[tuple]:
         rows.append(
             (f[0], f[1], len(f[2]), len(f[3]), sum(held[p] == best[p[0]] for p in f[3]), sum(held[p] for p in f[3]),
              hashlib.sha256(label.encode()).hexdigest())
-        )
+        )
     return rows
 
 
@@ -64,7 +64,7 @@ def test_alignment_equals_counting_every_link(spark, documents, rows, monkeypatc
     odd = [
         " ", "  ", " a", "a ", "a  ", "a\n\n b", "tab\t  b \t c", "\n", "x  y　 z", "a literal ▁ mark", "<|endoftext|> </s> <0x41>",
         "é é ﬁ ½", "漢字かな交じり文 漢字", "🙂🙂 👩‍🔬", "a\x00b\r\nc", "naïve  café   déjà vu", "1234567 89,01 ... !!!", "\x85 x\x1c y",
-    ]
+    ]
     texts = [t for _, t, _ in rows] + odd
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     expected = {i: r for i, r in enumerate(_plain_alignment(texts))}
