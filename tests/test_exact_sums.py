@@ -21,7 +21,7 @@ INF = float("inf")
         [4e-7], [4e-7] * 10, [1e23, 1.0, -1e23], [1e23, 4e-7], [0.1] * 10, [2.5, -2.5], [-0.75, 1e15], [1e27, 3.0], [None, 2.0],
         np.random.default_rng(3).lognormal(5, 9, 400).tolist(), (-np.random.default_rng(4).lognormal(0, 3, 400)).tolist(),
     ],
-)
+)
 def test_sums_are_exact(spark, values):
     got = spark.createDataFrame([(v,) for v in values], "v double").repartition(3).agg(exact_sum("v")).first()[0]
     assert math.isclose(got, float(sum(Fraction(v) for v in values if v is not None)), rel_tol=1e-15, abs_tol=1e-17)

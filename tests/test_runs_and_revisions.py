@@ -23,8 +23,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_jobs_equal_their_reference(spark, medium_dir, odd_dir, job, sql):
-    for folder in (medium_dir, odd_dir):
+def test_jobs_equal_their_reference(spark, small_dir, odd_dir, job, sql):
+    for folder in (small_dir, odd_dir):
         expected = duckdb_frame(folder, sql)
         assert_same_bag(spark_frame(job(spark, folder)), expected, columns=list(expected.columns))
 

@@ -22,7 +22,7 @@ from granary.streaming import crop_stream
     ("job", "table"),
     [(landing.crop_file_landing, "temp_agriculture"), (staging.source_join_load, "source_agriculture"),
      (staging.staging_load, "staging_agriculture"), (star.dim_crop_load, "dim_crop"), (star.fact_load, "fact_agriculture")],
-)
+)
 def test_layers_are_stored_and_refuse_a_second_run(spark, small_dir, job, table):
     rows = job(spark, small_dir).count()
     assert spark.table(f"{LAYER_DATABASE}.{table}").count() == rows > 0
