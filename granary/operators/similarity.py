@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.operators.ids import assign_ids
+from granary.sources.files import spread
 from granary.sources.session import materialize
 
 
@@ -41,7 +42,8 @@ def candidate_pairs(sets: DataFrame, entity: Sequence[str], threshold: float) ->
     """
     size, slack = F.size("tokens"), 1e-9
     partners = F.sequence(F.ceil(size * threshold - slack), F.floor(size / threshold + slack))
-    by_size = sets.select(*entity, "tokens", size.cast("long").alias("_size"), F.explode(partners).alias("_other"))
+    # The sets are few bytes and much work, so every core takes a part of them.
+    by_size = spread(sets).select(*entity, "tokens", size.cast("long").alias("_size"), F.explode(partners).alias("_other"))
     differing = (F.col("_size") + F.col("_other")) * ((1 - threshold) / (1 + threshold))
     by_size = by_size.withColumn("_parts", F.floor(differing + slack) + 3)
 
@@ -69,18 +71,22 @@ def candidate_pairs(sets: DataFrame, entity: Sequence[str], threshold: float) ->
         )
     )
     keys = held.select(*entity, "_size", "_other", F.explode(threes).alias("_key"))
-    a = keys.select(*[F.col(c).alias(f"{c}_a") for c in entity], "_key", "_size", "_other")
-    b = keys.select(
-        *[F.col(c).alias(f"{c}_b") for c in entity], "_key", F.col("_other").alias("_size"), F.col("_size").alias("_other")
-    )
     ea, eb = [F.col(f"{c}_a") for c in entity], [F.col(f"{c}_b") for c in entity]
-    return a.join(b, ["_key", "_size", "_other"]).where(_less(ea, eb)).select(*ea, *eb).distinct()
+    smaller = keys.where("_size <= _other").select(*[F.col(c).alias(f"{c}_a") for c in entity], "_key", "_size", "_other")
+    larger = keys.where("_size >= _other").select(*[F.col(c).alias(f"{c}_b") for c in entity], "_key")
+    # A set has hundreds of keys, which Spark's size estimate leaves out, so the
+    # join is told to shuffle them instead of sending them all to every task.
+    met = smaller.join(larger.hint("merge"), "_key").where((F.col("_size") < F.col("_other")) | _less(ea, eb))
+    swapped = _less(eb, ea)
+    first = [F.when(swapped, b).otherwise(a).alias(f"{c}_a") for c, a, b in zip(entity, ea, eb, strict=True)]
+    second = [F.when(swapped, a).otherwise(b).alias(f"{c}_b") for c, a, b in zip(entity, ea, eb, strict=True)]
+    return met.select(*first, *second).distinct()
 
 
 def token_sets(memberships: DataFrame, entity: Sequence[str], token: str, min_size: int = 1) -> DataFrame:
     """One row per entity with ``tokens``, its distinct tokens as sorted numbers.
     Numbers follow frequency, so common tokens fall into different parts."""
-    sets = memberships.select(*entity, token).distinct()
+    sets = materialize(memberships.select(*entity, token).distinct(), "set-tokens")
     freq = sets.groupBy(token).agg(F.count(F.lit(1)).alias("_freq"))
     number = assign_ids(freq, "_number", ["_freq", token]).select(token, "_number")
     return (
@@ -91,6 +97,28 @@ def token_sets(memberships: DataFrame, entity: Sequence[str], token: str, min_si
     )
 
 
+def _similar_sets(
+    memberships: DataFrame, entity: Sequence[str], token: str, threshold: float, min_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The entities with the number of their token set (``_set``), and the pairs
+    of different sets that are similar enough. Equal sets are compared once."""
+    sets = materialize(token_sets(memberships, entity, token, min_size), "token-sets")
+    numbered = sets.select("tokens").distinct().withColumn("_set", F.monotonically_increasing_id())
+    numbered = materialize(numbered, "distinct-sets")
+    members = materialize(sets.join(numbered, "tokens").select(*entity, "_set", F.size("tokens").alias("_size")), "set-members")
+    pairs = candidate_pairs(numbered, ["_set"], threshold)
+    for side in ("a", "b"):
+        pairs = pairs.join(numbered.select(F.col("_set").alias(f"_set_{side}"), F.col("tokens").alias(f"_{side}")), f"_set_{side}")
+    shared = F.size(F.array_intersect("_a", "_b")).cast("long")
+    similar = (
+        pairs.withColumn("shared", shared)
+        .withColumn("jaccard", F.col("shared") / (F.size("_a") + F.size("_b") - F.col("shared")))
+        .where(F.col("jaccard") >= threshold - 1e-12)
+        .select("_set_a", "_set_b", "shared", "jaccard")
+    )
+    return members, materialize(similar, "similar-sets")
+
+
 def jaccard_pairs(
     memberships: DataFrame,
     entity: Sequence[str],
@@ -105,20 +133,40 @@ def jaccard_pairs(
     ascending entity order), ``shared`` and ``jaccard``.
     """
     entity = list(entity)
-    sets = materialize(token_sets(memberships, entity, token, min_size), "token-sets")
-    pairs = candidate_pairs(sets, entity, threshold)
-    for side in ("a", "b"):
-        named = sets.select(*[F.col(c).alias(f"{c}_{side}") for c in entity], F.col("tokens").alias(f"_{side}"))
-        pairs = pairs.join(named, [f"{c}_{side}" for c in entity])
-    shared = F.size(F.array_intersect("_a", "_b")).cast("long")
-    return (
-        pairs.withColumn("shared", shared)
-        .withColumn("jaccard", F.col("shared") / (F.size("_a") + F.size("_b") - F.col("shared")))
-        .where(F.col("jaccard") >= threshold - 1e-12)
-        .select(*[f"{c}_a" for c in entity], *[f"{c}_b" for c in entity], "shared", "jaccard")
+    members, similar = _similar_sets(memberships, entity, token, threshold, min_size)
+    a, b = (members.select(F.struct(*entity).alias(side), F.col("_set").alias(f"_set_{side}"), "_size") for side in "ab")
+    equal = a.join(b.drop("_size"), F.col("_set_a") == F.col("_set_b")).where("a < b")
+    equal = equal.select("a", "b", F.col("_size").cast("long").alias("shared"), F.lit(1.0).alias("jaccard"))
+    unequal = similar.join(a.drop("_size"), "_set_a").join(b.drop("_size"), "_set_b")
+    unequal = unequal.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "jaccard")
+    return equal.unionByName(unequal).select(
+        *[F.col(f"{side}.{c}").alias(f"{c}_{side}") for side in "ab" for c in entity], "shared", "jaccard"
     )
 
 
+def jaccard_links(
+    memberships: DataFrame,
+    entity: Sequence[str],
+    token: str,
+    threshold: float,
+    min_size: int = 1,
+) -> DataFrame:
+    """Links that join the same entities to groups as all ``jaccard_pairs`` do.
+
+    Entities with equal sets are linked to the first of them only, and similar
+    sets through their first entities, so many equal sets make few links.
+    Returns ``<e>_a`` and ``<e>_b`` for each entity column.
+    """
+    entity = list(entity)
+    members, similar = _similar_sets(memberships, entity, token, threshold, min_size)
+    first = materialize(members.groupBy("_set").agg(F.min(F.struct(*entity)).alias("first")), "first-members")
+    equal = members.join(first, "_set").select(F.col("first").alias("a"), F.struct(*entity).alias("b")).where("a != b")
+    for side in "ab":
+        similar = similar.join(first.select(F.col("_set").alias(f"_set_{side}"), F.col("first").alias(side)), f"_set_{side}")
+    links = equal.unionByName(similar.select("a", "b"))
+    return links.select(*[F.col(f"{side}.{c}").alias(f"{c}_{side}") for side in "ab" for c in entity])
+
+
 def _neighbour_minimum(edges: DataFrame) -> DataFrame:
     """``edges`` (u, v) with ``least``, the smallest of u's neighbours and u.
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import itertools
 import random
 
-from granary.operators.similarity import candidate_pairs, jaccard_pairs, token_sets
+from granary.operators.similarity import candidate_pairs, connected_components, jaccard_links, jaccard_pairs, token_sets
 from granary.plans import checks, districts, maintenance
 from granary.plans.landing import land_rainfall
 from granary.plans.staging import staging_rows_from_tables
@@ -64,3 +64,19 @@ def test_few_districts_are_compared_and_groups_follow_links(spark, medium_dir):
     assert len(links) > 0
     assert all(groups[r.state_a, r.district_a] == groups[r.state_b, r.district_b] for r in links)
     assert set(groups) == {p for r in links for p in ((r.state_a, r.district_a), (r.state_b, r.district_b))}
+
+
+def test_keys_of_similar_sets_are_never_sent_whole_to_every_task(spark, scratch_dir):
+    # Few bytes when stored, hundreds of keys for each set when compared.
+    spark.range(500).selectExpr("id", "transform(sequence(0, 20), x -> x * 3 + (id + x) % 3) AS tokens").write.parquet(f"{scratch_dir}/sets")
+    pairs = candidate_pairs(spark.read.parquet(f"{scratch_dir}/sets"), ["id"], 0.8)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_equal_sets_make_few_links_and_the_same_groups(spark):
+    sets = [(i, t) for i in range(300) for t in ("abcdefghij" if i % 3 else "abcdefghi" if i % 2 else "uvwxyz")]
+    rows = spark.createDataFrame(sets, "id int, token string")
+    links, pairs = jaccard_links(rows, ["id"], "token", 0.8), jaccard_pairs(rows, ["id"], "token", 0.8)
+    assert links.count() < 300 < pairs.count()
+    groups, expected = (connected_components(x, "id_a", "id_b") for x in (links, pairs))
+    assert groups.count() == 300 and groups.exceptAll(expected).isEmpty()
