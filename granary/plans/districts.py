@@ -7,13 +7,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.operators.similarity import connected_components, jaccard_pairs
+from granary.operators.similarity import connected_components, jaccard_links, jaccard_pairs
 from granary.plans.staging import STAGING_ROWS_SQL, staging_rows_from_tables
 
 DISTRICT = ["state", "district"]
+SIMILAR_ENOUGH = 0.8
+MIN_CROPS = 5
 
 
-def similar_districts(staging: DataFrame, threshold: float = 0.8, min_crops: int = 5) -> DataFrame:
+def similar_districts(staging: DataFrame, threshold: float = SIMILAR_ENOUGH, min_crops: int = MIN_CROPS) -> DataFrame:
     """Pairs of districts, each growing at least ``min_crops`` crops, whose
     crop sets have Jaccard similarity of at least ``threshold``."""
     pairs = jaccard_pairs(staging.select(*DISTRICT, "crop"), DISTRICT, "crop", threshold, min_crops)
@@ -48,7 +50,8 @@ def district_groups(links: DataFrame) -> DataFrame:
 
 def similar_district_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of districts connected by near-identical crop mixes."""
-    return district_groups(similar_districts(staging_rows_from_tables(spark, tables_dir)))
+    crops = staging_rows_from_tables(spark, tables_dir).select(*DISTRICT, "crop")
+    return district_groups(jaccard_links(crops, DISTRICT, "crop", SIMILAR_ENOUGH, MIN_CROPS))
 
 
 def crop_area_shares(staging: DataFrame) -> DataFrame:
