@@ -8,6 +8,8 @@ history any report can be rebuilt as it would have looked on a past day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,14 +32,14 @@ UNITS = ["area_units", "production_units"]
 CURRENT_DATABASE = "crop_current"
 
 
-def observation_reports(crop_lines: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Lines and corrections alike, as reports of observations with a full key.
-    ``live`` is false where a correction withdraws its observation."""
+def observation_reports(crop_lines: DataFrame, corrections: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Lines and corrections alike, as reports of observations with a full key
+    and the columns ``more``. ``live`` is false where a correction withdraws its observation."""
     lines = observation_key(crop_lines).withColumns(
         {"correction_id": F.lit(None).cast("long"), "live": F.lit(True), "corrects": F.lit(False)}
     )
     changes = observation_key(corrections).withColumns({"live": F.col("action") == "upsert", "corrects": F.lit(True)})
-    columns = [*OBSERVATION_KEY, "received_at", "corrects", "correction_id", *VERSIONED, "live", *UNITS]
+    columns = [*OBSERVATION_KEY, "received_at", "corrects", "correction_id", *VERSIONED, "live", *more]
     return lines.select(*columns).unionByName(changes.select(*columns)).na.drop("any", subset=OBSERVATION_KEY)
 
 
@@ -87,7 +89,7 @@ def current_observations(crop_lines: DataFrame, corrections: DataFrame, rainfall
     the mean counts. An observation withdrawn, or incomplete in its last report,
     gives no row.
     """
-    reports = title_case_columns(observation_reports(crop_lines, corrections), UNITS)
+    reports = title_case_columns(observation_reports(crop_lines, corrections, UNITS), UNITS)
     last = F.max(F.struct("received_at", "corrects", "correction_id", *VERSIONED, "live", *UNITS)).alias("report")
     measured = [F.col(f"report.{c}").alias(c) for c in (*UNITS, *VERSIONED)]
     rows = reports.groupBy(*OBSERVATION_KEY).agg(last).where("report.live").select(*OBSERVATION_KEY, *measured)

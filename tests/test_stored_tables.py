@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,14 @@ from granary.plans import landing, quality, staging, star
 from granary.plans.maintenance import incremental_load
 from granary.plans.warehouse import WAREHOUSE_TABLES, load_warehouse
 from granary.sources.files import read_crop_lines, read_rainfall
-from granary.sources.tables import LAYER_DATABASE, TableExistsError, write_table
+from granary.sources.tables import (
+    LAYER_DATABASE,
+    TableExistsError,
+    TablePublisher,
+    database_location,
+    latest_snapshot,
+    write_table,
+)
 from granary.streaming import crop_stream
 
 
@@ -79,3 +87,17 @@ def test_self_comparison_counts_rows_of_a_repeated_id(spark):
     dim = spark.createDataFrame([(1, "Hectare"), (1, "Acre"), (2, "Hectare")], "units_id long, area_units string")
     fact = spark.createDataFrame([(1,)] * 5 + [(2,)] * 3, "units_id long")
     assert self_compare_mismatches(dim, fact, "units_id", "area_units").first()[0] == 10
+
+
+def test_publishing_leaves_what_another_run_is_writing(spark):
+    root = database_location(spark, "side_by_side")
+    unfinished = Path(root.removeprefix("file:"), "_manifests", "_temporary", "0", "part-0.json")
+    unfinished.parent.mkdir(parents=True)
+    unfinished.write_text("{}")
+    for n in (1, 2):
+        publisher = TablePublisher(spark, "side_by_side")
+        publisher.stage(f"t{n}", spark.range(n))
+        publisher.publish()
+    assert unfinished.exists()
+    snapshot = latest_snapshot(spark, "side_by_side")
+    assert snapshot.version == 2 and set(snapshot.tables) == {"t1", "t2"}
