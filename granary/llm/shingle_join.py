@@ -176,12 +176,18 @@ def _join_keys(table: pa.Table) -> pa.Table:
 
 
 def _sets(words_each: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of the set that each text was chosen for, once in a task; the
+    other columns pass through."""
+    seen: set[int] = set()
     for batch in slices(batches, "text", BATCH_BYTES):
-        found = list(shingle_sets(batch["text"], words_each))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([_signature(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())],
-            ["set_id", "hashes"],
-        )
+        rows, found = [], []
+        for i, (wanted, hashes) in enumerate(zip(batch["set_id"].to_pylist(), shingle_sets(batch["text"], words_each), strict=True)):
+            if wanted not in seen and wanted == _signature(hashes):
+                seen.add(wanted)
+                rows.append(i)
+                found.append(hashes.tobytes())
+        kept = batch.select(["set_id", "place", "blocks", "block"]).take(pa.array(rows, pa.int64()))
+        yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(found, pa.binary())], [*kept.schema.names, "hashes"])
 
 
 class InvertedLists:
@@ -258,6 +264,9 @@ def _search(percent: int, table: pa.Table) -> pa.Table:
     not: a link between two groups is also found from its other end.
     """
     table = table.combine_chunks().sort_by([("pivot", "descending"), ("set_id", "ascending")])
+    # Repeated rows can bring a set from several tasks.
+    ids = table["set_id"].to_numpy()
+    table = table.filter(pa.array(np.append(True, ids[1:] != ids[:-1])))
     ids = table["set_id"].to_pylist()
     places = table["place"].to_pylist()
     searching = table["searching"].to_pylist()
@@ -311,17 +320,14 @@ def _find_links(docs: DataFrame, described: DataFrame, words_each: int, percent:
     one_of_each = described.groupBy("set_id").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("size"))
     wanted = materialize(places.join(one_of_each, "set_id"), "set-members")
     sizes = wanted.select("set_id", "size")
-    texts = _keyed(docs).join(_small(wanted.select("row_key")), "row_key", "left_semi")
-    hashed = texts.mapInArrow(partial(_sets, words_each), "set_id long, hashes binary")
     blocks = F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks")
-    extent = wanted.groupBy("place").agg(blocks, F.min("set_id").alias("least"))
-    members = materialize(
-        hashed.dropDuplicates(["set_id"])
-        .join(wanted.join(extent, "place"), "set_id")
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
-        .select("set_id", "place", "hashes", "blocks", "block"),
-        "set-hashes",
-    )
+    block = F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("block")
+    extent = wanted.groupBy("place").agg(blocks)
+    placed = materialize(wanted.join(extent, "place").select("row_key", "set_id", "place", "blocks", block), "set-blocks")
+    # Texts meet their block before they are hashed, so hashes move only once.
+    texts = _keyed(docs).join(_small(placed), "row_key").select("text", "set_id", "place", "blocks", "block")
+    members = texts.mapInArrow(partial(_sets, words_each), "set_id long, place long, blocks int, block int, hashes binary")
+    members = materialize(members, "set-hashes")
 
     def search(block: pa.Table) -> pa.Table:
         return _search(percent, block)
@@ -336,7 +342,7 @@ def _find_links(docs: DataFrame, described: DataFrame, words_each: int, percent:
         return small.groupBy("place_bin", "block").applyInArrow(search, "a long, b long")
 
     # What is decided about sets leaves their hashes where they are.
-    ids = large.select("set_id", "place", "blocks", "block")
+    ids = large.select("set_id", "place", "blocks", "block").distinct()
     pivots = _small(materialize(top_k_per_group(ids.drop("block"), ["place"], "set_id", PIVOTS).drop("rank"), "set-pivots"))
     spread = large.select("set_id", "hashes").join(pivots, "set_id")
     spread = spread.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
