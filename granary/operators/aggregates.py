@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions.exact import exact_sum
+from granary.operators.joins import small_side
+from granary.sources.session import materialize
 
 # Sub-groups a group is split into before ranking, so that one hot group is
 # ranked by several tasks; each keeps its own top k, whose union holds the
 # group's top k.
 DEFAULT_SALT_BUCKETS = 16
+# Shared hashes that are broadcast, at most; more are joined by a shuffle.
+SHARED_HASHES = 2_000_000
 
 
 def total_by(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -30,6 +34,19 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def split_by_shared_hash(df: DataFrame, hash_col: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``hash_col`` no other row has, and all others.
+
+    With a hash of the columns to group by, equal rows are all among the others.
+    Where few rows repeat, grouping those alone saves the shuffle of all rows:
+    only hashes are counted.
+    """
+    counts = df.groupBy(hash_col).agg(F.count(F.lit(1)).alias("_rows"))
+    shared = materialize(counts.where("_rows > 1").select(hash_col), "shared-hashes")
+    shared = small_side(shared, SHARED_HASHES)
+    return df.join(shared, hash_col, "left_anti"), df.join(shared, hash_col, "left_semi")
+
+
 def top_k_per_group(
     df: DataFrame,
     group_cols: Sequence[str],

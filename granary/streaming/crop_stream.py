@@ -8,11 +8,12 @@ Two kinds of sink are used:
 
 * Row-preserving jobs (landing, staging upkeep) use Spark's file sink, whose
   commit log makes each micro-batch visible exactly once.
-* Stateful jobs keep their state (totals, winners, first arrivals) in the
-  state store and write each micro-batch's changed rows through
-  ``foreachBatch`` into a folder partitioned by batch id. A replayed batch
-  overwrites its own partition, so nothing is counted twice;
-  ``read_latest`` compacts the folder to the current value per key.
+* Stateful jobs keep their state (totals, winners) in the state store and
+  write each micro-batch's changed rows through ``foreachBatch`` into a folder
+  partitioned by batch id. A replayed batch overwrites its own partition, so
+  nothing is counted twice; ``read_latest`` compacts the folder to the current
+  value per key. First arrivals, one for nearly every line, are too many for
+  the state store: each batch is compared with what such a folder holds.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from granary.functions.exact import exact_sum_decimal
+from granary.operators.aggregates import split_by_shared_hash
 from granary.plans.landing import land_crops, quarantine_reason
 from granary.plans.maintenance import OBSERVATION_KEY, _MEASURE_FIELDS
 from granary.plans.quality import observation_key
@@ -31,6 +33,11 @@ from granary.plans.staging import build_source, clean_staging
 from granary.sources.schemas import CORRECTIONS_SCHEMA, CROP_FILE_COLUMNS, CROP_LINES_SCHEMA
 
 EPOCH = "batch_id"
+# Stored first arrivals: the line, a hash of it, and when and in which file it came.
+FIRST_ARRIVALS = ", ".join(
+    [f"{f.name} {f.dataType.simpleString()}" for f in CROP_LINES_SCHEMA.fields if f.name in CROP_FILE_COLUMNS]
+    + ["line_hash long", "first struct<received_at: timestamp, source_file: string>"]
+)
 
 
 def crop_line_stream(spark: SparkSession, deliveries: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -170,24 +177,42 @@ def read_complete_windows(spark: SparkSession, target: str, input_ended: bool =
     return complete.select("window_start", "window_end", "line_count", "file_count")
 
 
+def earliest_arrivals(rows: DataFrame) -> DataFrame:
+    """One row per distinct line of ``rows`` (``FIRST_ARRIVALS``), the one with the
+    smallest ``first``. Only lines that may be there more than once are grouped."""
+    alone, shared = split_by_shared_hash(rows, "line_hash")
+    again = shared.groupBy(*CROP_FILE_COLUMNS, "line_hash").agg(F.min("first").alias("first"))
+    return alone.select(*rows.columns).unionByName(again)
+
+
 def first_arrivals_stream(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Earliest arrival of each distinct line (ten crop-file columns; null
-    equals null and NaN equals NaN), ties to the smallest file name."""
-    firsts = stream.groupBy(*CROP_FILE_COLUMNS).agg(
-        F.min(F.struct("received_at", "source_file")).alias("first")
-    )
-    writer = firsts.writeStream.outputMode("update").foreachBatch(epoch_writer(target))
-    return _run(writer, checkpoint)
+    equals null and NaN equals NaN), ties to the smallest file name.
+
+    The lines stored at ``target`` are what the stream remembers, so memory
+    doesn't grow with them. A batch adds lines not seen before, and those that
+    arrived earlier than the one stored.
+    """
+
+    def add_unseen(batch: DataFrame, batch_id: int) -> None:
+        arrival = F.struct("received_at", "source_file", F.lit(True).alias("unseen"))
+        rows = batch.select(*CROP_FILE_COLUMNS, F.xxhash64(*CROP_FILE_COLUMNS).alias("line_hash"), arrival.alias("first"))
+        if batch_id > 0:
+            seen = _stored_arrivals(batch.sparkSession, target).where(F.col(EPOCH) < batch_id).drop(EPOCH)
+            rows = rows.unionByName(seen.withColumn("first", F.col("first").withField("unseen", F.lit(False))))
+        added = earliest_arrivals(rows).where("first.unseen")
+        epoch_writer(target)(added.withColumn("first", F.col("first").dropFields("unseen")), batch_id)
+
+    return _run(stream.writeStream.foreachBatch(add_unseen), checkpoint)
+
+
+def _stored_arrivals(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(f"{FIRST_ARRIVALS}, {EPOCH} long").parquet(target)
 
 
 def read_first_arrivals(spark: SparkSession, target: str) -> DataFrame:
-    rows = spark.read.parquet(target)
-    return (
-        rows.groupBy(*CROP_FILE_COLUMNS)
-        .agg(F.min("first").alias("first"))
-        .select(*CROP_FILE_COLUMNS, "first.received_at", "first.source_file")
-        .select(*CROP_FILE_COLUMNS, "source_file", "received_at")
-    )
+    rows = earliest_arrivals(_stored_arrivals(spark, target).drop(EPOCH))
+    return rows.select(*CROP_FILE_COLUMNS, "first.source_file", "first.received_at")
 
 
 def correction_winners_stream(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
