@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from granary.operators.aggregates import top_k_per_group
+from granary.operators.aggregates import split_by_shared_hash, top_k_per_group
 from granary.operators.columns import drop_at, null_profile
 from granary.operators.ids import assign_ids
 from granary.operators.joins import DuplicateKeyError, enrich
@@ -86,3 +86,18 @@ def test_ids_spread_a_block_of_identical_rows(spark):
     assert sum(sizes) == 27000 and max(sizes) < 9000
     ids = [r.id for r in out.where(F.col("k") == "hot").select("id").collect()]
     assert len(ids) == 9000 and max(ids) - min(ids) == 8999
+
+
+def test_only_rows_that_share_a_hash_are_set_apart(spark):
+    rows = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("a", 1.0), (None, None), (None, None), ("c", None)], "k string, v double")
+    alone, shared = split_by_shared_hash(rows.withColumn("h", F.xxhash64("k", "v")), "h")
+    assert sorted(r.k for r in alone.collect()) == ["b", "c"]
+    assert sorted(str(r.k) for r in shared.collect()) == ["None", "None", "a", "a"]
+
+
+def test_repeated_lines_are_counted_without_moving_the_others(spark, small_dir):
+    from granary.plans.quality import exact_duplicates
+    from granary.sources.files import read_crop_lines
+
+    plan = exact_duplicates(read_crop_lines(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan.split("Aggregate")[-1]
