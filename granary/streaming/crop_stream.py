@@ -195,6 +195,8 @@ def first_arrivals_stream(stream: DataFrame, target: str, checkpoint: str) -> St
     """
 
     def add_unseen(batch: DataFrame, batch_id: int) -> None:
+        # Negative zero equals zero, so it is kept as zero.
+        batch = batch.withColumns({c: F.when(F.col(c) == 0, 0.0).otherwise(F.col(c)) for c in ("area", "production", "yield")})
         arrival = F.struct("received_at", "source_file", F.lit(True).alias("unseen"))
         rows = batch.select(*CROP_FILE_COLUMNS, F.xxhash64(*CROP_FILE_COLUMNS).alias("line_hash"), arrival.alias("first"))
         if batch_id > 0:

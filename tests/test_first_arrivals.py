@@ -20,7 +20,7 @@ def test_lines_delivered_again_after_a_restart(spark, tmp_path):
 
     deliveries = [
         [line("A", 0.0, 5, "b"), line("A", -0.0, 5, "c"), line("B", 1.0, 5, "b"), line("C", 1.0, 5, "b")],
-        [line("A", 0.0, 9, "d"), line("B", 1.0, 3, "e"), line("C", 1.0, 5, "a"), line(None, 1.0, 9, "d")],
+        [line("A", 0.0, 9, "d"), line("B", 1.0, 3, "e"), line("C", 1.0, 5, "a"), line(None, -0.0, 9, "d")],
         [line("A", -0.0, 5, "b"), line("B", 1.0, 4, "f")],
     ]
     added = []
@@ -33,6 +33,7 @@ def test_lines_delivered_again_after_a_restart(spark, tmp_path):
     found = {(r.district, r.source_file, r.received_at.day) for r in firsts.collect()}
     assert found == {("A", "b", 5), ("B", "e", 3), ("C", "a", 5), (None, "d", 9)}
     assert firsts.count() == 4
+    assert {str(r.area) for r in firsts.collect()} == {"0.0", "1.0"}
     assert added == [3, 3, 0]
     # No copy of all lines in memory.
     assert not os.path.exists(f"{tmp_path}/checkpoint/state")
