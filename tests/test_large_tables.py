@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from granary.operators import ids
 from granary.operators.joins import without_keys
+from granary.plans.runs import compare_runs
+from granary.plans.star import CROP_STAR, StarTables, build_dimensions, build_fact
 from granary.plans.statistics import stratified_sample
 
 
@@ -43,3 +45,22 @@ def test_sample_ranks_few_of_a_large_state(spark):
         best = sorted((r for r in draws if r.state == state), key=lambda r: -r.draw)[:20]
         assert sorted(r.agri_id for r in best) == sorted(r.agri_id for r in sample.collect() if r.state == state)
     assert ">= _lowest" in sample._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_compared_runs_group_only_records_that_differ(spark):
+    columns = (
+        "agri_id long, state string, district string, crop string, year int, season string, area_units string,"
+        " production_units string, area double, production double, yield double, annual_rainfall double"
+    )
+
+    def run(records):
+        rows = [(i, "S", "D", crop, 2001, "Kharif", "Ha", "T", area, 1.0, 1.0, 9.0) for i, (crop, area) in enumerate(records, 1)]
+        staging = spark.createDataFrame(rows, columns)
+        dims = build_dimensions(staging, CROP_STAR)
+        return StarTables(staging, dims, build_fact(staging, dims))
+
+    before = run([("Rice", 1.0), ("Rice", 1.0), ("Maize", 0.0), ("Wheat", 3.0)])
+    after = run([("Bajra", 5.0), ("Maize", -0.0), ("Rice", 1.0), ("Wheat", 3.0)])
+    diff = compare_runs(before, after)
+    assert sorted((r.crop, r.rows_before, r.rows_after) for r in diff.collect()) == [("Bajra", 0, 1), ("Rice", 2, 1)]
+    assert "Join LeftSemi" in diff._jdf.queryExecution().optimizedPlan().toString()
