@@ -40,11 +40,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from granary.llm.text_arrays import limit_batches, slices
+from granary.llm.text_arrays import limit_batches, return_memory, slices
 from granary.sources.files import input_path
 from granary.sources.session import materialize
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 BLOCK_DOCS = 1 << 16
 SLICE_BYTES = 1 << 20
 CACHED_UNITS = 300_000
@@ -237,8 +237,12 @@ def _align_partition(bpe_file: str, pieces_file: str, schema: pa.Schema, batches
             yield block()
             if len(units) > CACHED_UNITS:
                 units.forget()
+            return_memory()
     if ids:
         yield block()
+    # The process stays for later tasks, which align other units.
+    units.forget()
+    return_memory()
 
 
 def _score_block(schema: pa.Schema, block: pa.Table, counts: pa.Table) -> pa.Table:

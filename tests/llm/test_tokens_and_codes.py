@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from granary.llm import tokenizer_alignment, vector_codes
@@ -128,3 +130,21 @@ def test_only_moved_entries_are_compared():
         code, distance = vector_codes.reassign(points, entries, moved, code, distance)
         every_distance = ((points[:, None] - entries) ** 2).sum(axis=2)
         assert (code == every_distance.argmin(axis=1)).all() and (distance == every_distance.min(axis=1)).all()
+
+
+def test_a_finished_task_keeps_no_aligned_units(monkeypatch):
+    made = []
+
+    class Units(tokenizer_alignment.AlignedUnits):
+        def __init__(self, *files):
+            super().__init__(*files)
+            made.append(self)
+
+    monkeypatch.setattr(tokenizer_alignment, "AlignedUnits", Units)
+    monkeypatch.setattr(tokenizer_alignment, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    batch = pa.record_batch([pa.array([1, 2]), pa.array(["one two", "two three"])], names=["doc_id", "text"])
+    schema = pa.schema([("doc_id", pa.list_(pa.int64()))])
+    blocks = list(tokenizer_alignment._align_partition(*files, schema, iter([batch])))
+    assert blocks[0]["doc_id"].to_pylist() == [[1, 2]]
+    assert len(made) == 1 and not made[0] and not made[0].labels
