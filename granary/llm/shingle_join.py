@@ -16,7 +16,8 @@ exact for all documents, in four steps:
    long ones by binary search (DivideSkip); lists with a good part of all sets
    are bit rows, looked up directly. Large neighbourhoods are cut into
    blocks that all hold the same few pivot sets. Sets linked to a pivot need
-   no search of their own; only the others are then searched in all blocks.
+   no search of their own; only the others are then searched for, among the sets
+   of about their size.
 4. Links are joined to groups.
 
 No pair list of a group is ever made: a search returns one link for each set
@@ -31,18 +32,20 @@ a group takes the smallest id in it.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm.columns import unused_name
 from granary.llm.text_arrays import limit_batches, mix, slices, text_bytes, word_hashes
 from granary.operators.aggregates import top_k_per_group
+from granary.operators.joins import without_keys
 from granary.operators.similarity import connected_components
 from granary.sources.files import input_path
 from granary.sources.session import materialize
@@ -263,8 +266,8 @@ def _search(percent: int, table: pa.Table) -> pa.Table:
     search, those already in the group of their neighbourhood's first set need
     not: a link between two groups is also found from its other end.
     """
-    table = table.combine_chunks().sort_by([("pivot", "descending"), ("set_id", "ascending")])
-    # Repeated rows can bring a set from several tasks.
+    table = table.combine_chunks().sort_by([("pivot", "descending"), ("set_id", "ascending"), ("searching", "descending")])
+    # Repeated rows can bring a set from several tasks, and a set can meet itself.
     ids = table["set_id"].to_numpy()
     table = table.filter(pa.array(np.append(True, ids[1:] != ids[:-1])))
     ids = table["set_id"].to_pylist()
@@ -308,6 +311,12 @@ def _neighbourhoods(docs: DataFrame, shingles: int, words_each: int, percent: in
     return connected_components(edges, "set_id", "hub").select(F.col("vertex").alias("set_id"), F.col("label").alias("place"))
 
 
+def _rung(size: Column, percent: int) -> Column:
+    """Sizes in steps a little wider than those of two linked sets can differ, so
+    linked sets are on the same rung or on neighbouring ones."""
+    return F.floor(F.log(size) / math.log(101 / percent)).cast("int")
+
+
 def _small(stored: DataFrame) -> DataFrame:
     """``stored``, marked for broadcast if it has few rows."""
     return F.broadcast(stored) if stored.count() <= BROADCAST_SETS else stored
@@ -360,21 +369,28 @@ def _find_links(docs: DataFrame, described: DataFrame, words_each: int, percent:
     labelled = ids.join(groups, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     settled = pivots.groupBy("place").agg(F.min("set_id").alias("set_id")).join(labelled.select("set_id", "label"), "set_id")
     apart = labelled.join(_small(settled.select("place", F.col("label").alias("main"))), "place").where("label != main")
-    apart = _small(materialize(apart.join(sizes, "set_id").select("set_id", "place", "blocks", "block", "size"), "set-apart"))
-    # Sets outside the pivots' group search all other blocks, in packs of a block's size.
-    packs = apart.groupBy("place").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("packs"))
-    packs = _small(materialize(packs, "set-packs"))
-    met = large.join(packs, "place").withColumn("pack", F.explode(F.sequence(F.lit(0), F.col("packs") - 1)))
+    # Sets outside the pivots' group search those of about their size, in packs and blocks.
+    apart = materialize(apart.select("set_id", "place").join(sizes, "set_id"), "set-apart")
+    rungs = F.array(*[_rung(F.col("size"), percent) + step for step in (-1, 0, 1)])
+    visits = apart.withColumn("rung", F.explode(rungs))
+    packs = visits.groupBy("place", "rung").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("packs"))
+    held = ids.select("set_id", "place").join(sizes, "set_id").withColumn("rung", _rung(F.col("size"), percent))
+    cells = _small(materialize(held.groupBy("place", "rung").agg(blocks).join(packs, ["place", "rung"]), "set-cells"))
+    visits = materialize(visits.drop("size").join(cells, ["place", "rung"]), "set-visits")
+    met = (
+        large.select("set_id", "place", "hashes", _rung(F.octet_length("hashes") / 8, percent).alias("rung"))
+        .join(cells, ["place", "rung"])
+        .withColumn("block", block)
+        .withColumn("pack", F.explode(F.sequence(F.lit(0), F.col("packs") - 1)))
+    )
     visits = (
         large.select("set_id", "hashes")
-        .join(apart.join(packs, "place"), "set_id")
+        .join(_small(visits), "set_id")
         .withColumn("pack", F.pmod(F.xxhash64("set_id", F.lit("pack")), "packs").cast("int"))
-        .withColumnRenamed("block", "home")
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .where("block != home")
     )
-    second = rows(visits, False, True, "pack").unionByName(rows(met, False, False, "pack"))
-    return links.unionByName(second.groupBy("place_bin", "block", "pack").applyInArrow(search, "a long, b long"))
+    second = rows(visits, False, True, "rung", "pack").unionByName(rows(met, False, False, "rung", "pack"))
+    return links.unionByName(second.groupBy("place_bin", "rung", "block", "pack").applyInArrow(search, "a long, b long"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -419,14 +435,16 @@ def without_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int =
     smallest ``doc_id``. Rows without words are in no group and all stay."""
     rows = _labelled(docs, words_each, percent)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    first = rows.where("n_shingles > 0").groupBy("label").agg(F.min(order).alias("first"))
-    kept = materialize(first.select("first.row_key"), "near-duplicates")
+    worded = rows.where("n_shingles > 0").select("label", "row_key", order.alias("place"))
+    first = worded.groupBy("label").agg(F.min("place").alias("first"))
     key = unused_name(docs, "key")
-    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    found = keyed.join(_small(kept), F.col(key) == kept["row_key"], "left_semi")
+    later = worded.join(first, "label").where("row_key != first.row_key").select(F.col("row_key").alias(key)).distinct()
+    later = materialize(later, "near-duplicates")
     # Rows repeated as they are share a key; one of them stays.
-    again = rows.groupBy("row_key").count().where("count > 1 and row_key is not null").select("row_key")
-    repeated = found.join(again, F.col(key) == again["row_key"], "left_semi").dropDuplicates([key])
-    once = found.join(again, F.col(key) == again["row_key"], "left_anti")
-    wordless = docs.where(F.coalesce(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(True)))
-    return once.unionByName(repeated).drop(key).unionByName(wordless)
+    again = worded.groupBy(F.col("row_key").alias(key)).count().where("count > 1").select(key)
+    again = materialize(again.join(later, key, "left_anti"), "repeated-rows")
+    # Most rows stay, so those that go are looked up, and no text moves for the others.
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    once = without_keys(keyed, later.unionByName(again), [key])
+    repeated = keyed.join(_small(again), key, "left_semi").dropDuplicates([key])
+    return once.unionByName(repeated).drop(key)

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from granary.llm import shingle_join
 
@@ -53,3 +54,20 @@ def test_one_row_of_each_group_stays(documents, rows):
 
 def test_empty_table(documents):
     assert shingle_join.near_duplicate_groups(documents.where("false")).count() == 0
+
+
+def test_texts_that_stay_are_not_shuffled(spark, documents, monkeypatch, capsys):
+    monkeypatch.setattr(shingle_join, "BROADCAST_SETS", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shingle_join.without_near_duplicates(documents.dropDuplicates(["doc_id"])).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90, 100])
+def test_sizes_of_linked_sets_are_on_neighbouring_rungs(spark, percent):
+    sizes = spark.range(1, 600).select(F.col("id").alias("a"), F.explode(F.sequence("id", F.floor(F.col("id") * 100 / percent))).alias("b"))
+    apart = F.abs(shingle_join._rung(F.col("a"), percent) - shingle_join._rung(F.col("b"), percent))
+    assert sizes.where(apart > 1).isEmpty()
