@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from granary.operators.joins import small_side
 from granary.plans.staging import staging_from_tables
+from granary.sources.session import materialize
 
 # From coarse to fine; each adds to the columns of the one before.
 LEVELS = {
@@ -33,17 +34,27 @@ HELD_OUT_EVERY = 5
 def encode_categories(rows: DataFrame) -> DataFrame:
     """``rows`` with one column per level: the mean of ``target`` over the other
     rows of the same categories. Rows whose target is null get an encoding, too,
-    but add nothing to others'."""
+    but add nothing to others'.
+
+    Totals of all levels are brought together for each of the finest categories,
+    so rows meet them in one join. It is stored, since models read it several times.
+    """
     own = F.coalesce("target", F.lit(0.0))
     counted = F.when(F.col("target").isNull(), 0).otherwise(1)
-    learned = rows.where("target is not null")
-    coarser = F.lit(learned.agg(F.coalesce(F.avg("target"), F.lit(0.0))).first()[0])
+    coarser = F.lit(rows.agg(F.coalesce(F.avg("target"), F.lit(0.0))).first()[0])
+    finest = [*LEVELS.values()][-1]
+    sums = F.coalesce(F.sum("target"), F.lit(0.0)).alias("total"), F.count("target").alias("n")
+    found = materialize(rows.groupBy(*finest).agg(*sums), "categories")
+    totals = found.select(*finest)
     for name, keys in LEVELS.items():
-        means = learned.groupBy(*keys).agg(F.sum("target").alias("total"), F.count("target").alias("n"))
-        mean = (F.coalesce("total", F.lit(0.0)) - own + DRAW * coarser) / (F.coalesce("n", F.lit(0)) - counted + DRAW)
-        rows = rows.join(small_side(means), keys, "left").withColumn(name, mean).drop("total", "n")
+        level = found.groupBy(*keys).agg(F.sum("total").alias(f"{name}_total"), F.sum("n").alias(f"{name}_n"))
+        totals = totals.join(small_side(level), keys)
+    encoded = materialize(rows.join(small_side(materialize(totals, "category-totals")), finest), "categorized-rows")
+    for name in LEVELS:
+        mean = (F.col(f"{name}_total") - own + DRAW * coarser) / (F.col(f"{name}_n") - counted + DRAW)
+        encoded = encoded.withColumn(name, mean)
         coarser = F.col(name)
-    return rows
+    return encoded.select(*rows.columns, *LEVELS)
 
 
 def predict_yields(staging: DataFrame, held_out: str = f"year % {HELD_OUT_EVERY} = 0") -> DataFrame:
@@ -55,13 +66,13 @@ def predict_yields(staging: DataFrame, held_out: str = f"year % {HELD_OUT_EVERY}
         {"unseen": F.expr(held_out), "target": F.when(~F.expr(held_out), target), "log_area": area,
          "rain": F.least(F.greatest("annual_rainfall", F.lit(0.0)), F.lit(1e5)) / 1000}
     )
-    known = rows.where("not unseen").select("crop").distinct()
+    known = materialize(rows.where("not unseen").select("crop").distinct(), "known-crops")
+    if known.isEmpty():
+        return staging.where("false").select("agri_id", "crop", "yield", F.col("yield").alias("predicted_yield"))
+    rows = rows.select("agri_id", "yield", "unseen", "target", "log_area", "rain", *[*LEVELS.values()][-1])
     encoded = encode_categories(rows.join(small_side(known), "crop", "left_semi"))
     features = VectorAssembler(inputCols=[*LEVELS, "log_area", "rain"], outputCol="features").transform(encoded)
-    learned = features.where("not unseen")
-    if learned.isEmpty():
-        return staging.where("false").select("agri_id", "crop", "yield", F.col("yield").alias("predicted_yield"))
-    model = LinearRegression(featuresCol="features", labelCol="target", regParam=1e-4).fit(learned)
+    model = LinearRegression(featuresCol="features", labelCol="target", regParam=1e-4).fit(features.where("not unseen"))
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_yield")
     return model.transform(features.where("unseen")).select("agri_id", "crop", "yield", predicted)
 

@@ -55,3 +55,24 @@ def test_yields_of_unseen_years(spark, small_dir):
 def test_predictions_on_empty_staging(spark, small_dir):
     empty = staging_from_tables(spark, small_dir).where("false")
     assert forecast.forecast(empty).isEmpty() and forecast.backtest(empty).isEmpty() and yields.predict_yields(empty).isEmpty()
+
+
+def test_rows_meet_the_means_of_their_categories_only_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(yields, "small_side", lambda df: df)
+    rows = spark.range(40).selectExpr(
+        "id", "concat('c', id % 2) AS crop", "'Ha' AS area_units", "'T' AS production_units", "concat('s', id % 3) AS season",
+        "concat('p', id % 4) AS state", "concat('d', id % 8) AS district", "if(id % 5 = 0, null, cast(id AS double)) AS target",
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        encoded = yields.encode_categories(rows)
+        encoded.explain()
+        assert "Join" not in capsys.readouterr().out
+        got = {r.id: r for r in encoded.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    known = [i for i in range(40) if i % 5]
+    mean = sum(known) / len(known)
+    for i in range(40):
+        others = [k for k in known if k % 2 == i % 2 and k != i]
+        assert abs(got[i].by_crop - (sum(others) + yields.DRAW * mean) / (len(others) + yields.DRAW)) < 1e-9
